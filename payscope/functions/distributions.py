@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _STD_NORMAL = NormalDist()
 
@@ -131,12 +132,12 @@ def _nan_to_none(x: float):
     return None if x is None or (isinstance(x, float) and math.isnan(x)) else x
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([_nan_to_none(t_sf_two_sided(a, b)) if pd.notna(a) and pd.notna(b) else None for a, b in zip(t, df)], dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def f_upper_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     return pd.Series(
         [_nan_to_none(f_sf(a, b, c)) if pd.notna(a) and pd.notna(b) and pd.notna(c) else None for a, b, c in zip(f, d1, d2)],
@@ -144,12 +145,12 @@ def f_upper_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def t_quantile_udf(q: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([_nan_to_none(t_ppf(a, b)) if pd.notna(a) and pd.notna(b) else None for a, b in zip(q, df)], dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_quantile_udf(p: pd.Series) -> pd.Series:
     return pd.Series([normal_ppf(a) if pd.notna(a) and 0.0 < a < 1.0 else None for a in p], dtype="float64")
 

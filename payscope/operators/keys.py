@@ -48,3 +48,35 @@ def dense_key(df: DataFrame, order: Sequence[Column | str], key: str, start: int
 def row_ids(df: DataFrame, key: str) -> DataFrame:
     """A distinct bigint per row, with no shuffle (values are not dense)."""
     return df.withColumn(key, F.monotonically_increasing_id())
+
+
+def running_total(df: DataFrame, order: str, weight: str, out: str) -> DataFrame:
+    """Add ``out`` = sum of ``weight`` over all rows strictly before each row in ``order``.
+
+    ``order`` must be unique (for example a histogram of distinct values).  The
+    table is range-partitioned on ``order``; each partition computes its own
+    running sum, and the totals of the partitions before it (one row per
+    partition, broadcast) are added.  No single task sees the whole table.
+    """
+    ranged = df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local",
+        F.coalesce(
+            F.sum(weight).over(
+                Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    )
+    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_t"))
+    # One row per partition: this window is tiny.
+    offsets = totals.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    return local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_local")).drop(
+        "_pid", "_local", "_off"
+    )

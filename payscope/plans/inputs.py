@@ -21,8 +21,18 @@ def raw_postings_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_row_id(read_table(spark, data_dir, "job_postings"), "job_id")
 
 
-def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_postings(raw_postings_with_id(spark, data_dir))
+def clean_postings(spark: SparkSession, data_dir: str, with_id: bool = False) -> DataFrame:
+    """Clean postings; ``job_id`` (file order, one extra per-file count) only when asked for.
+
+    Without ``with_id`` the id column is null, which Catalyst prunes away, so
+    aggregate-only jobs pay for one scan of the columns they read.
+    """
+    if with_id:
+        return cleaning.clean_postings(raw_postings_with_id(spark, data_dir))
+    from pyspark.sql import functions as F
+
+    base = read_table(spark, data_dir, "job_postings").withColumn("job_id", F.lit(None).cast("bigint"))
+    return cleaning.clean_postings(base)
 
 
 def clean_pay_reports(spark: SparkSession, data_dir: str) -> DataFrame:

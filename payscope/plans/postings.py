@@ -57,7 +57,7 @@ def clean_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     The result is written once to the shared folder and read back, so the
     ids, flags and fences that later steps see are fixed on storage.
     """
-    df = clean_postings(spark, data_dir)
+    df = clean_postings(spark, data_dir, with_id=True)
     path = new_run_folder(spark, "clean_postings")
     write_table(df, path)
     return read_written(spark, path)
@@ -300,7 +300,7 @@ FROM m
 
 def peer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting ranked by pay within its category, with rounded mean and gap."""
-    df = clean_postings(spark, data_dir)
+    df = clean_postings(spark, data_dir, with_id=True)
     return windows.peer_rank(df, "job_category", "salary_in_usd", ["job_id", "job_category", "salary_in_usd"])
 
 
@@ -500,7 +500,7 @@ GROUP BY q.experience_level, q.q1, q.median, q.q3
 
 def sorted_page(spark: SparkSession, data_dir: str, page: int = 3, size: int = 20) -> DataFrame:
     """Page 3 of twenty postings sorted by pay (descending, then id), and the page count."""
-    df = clean_postings(spark, data_dir).select("job_id", "job_title", "salary_in_usd")
+    df = clean_postings(spark, data_dir, with_id=True).select("job_id", "job_title", "salary_in_usd")
     out = ranking.sorted_page(df, [F.col("salary_in_usd").desc_nulls_last(), F.col("job_id").asc()], page, size)
     return out.select("position", "job_id", "job_title", "salary_in_usd", "pages")
 
@@ -518,7 +518,7 @@ FROM o WHERE position BETWEEN 41 AND 60
 
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Senior or executive remote postings paying 120,000 to 250,000 inclusive."""
-    df = clean_postings(spark, data_dir)
+    df = clean_postings(spark, data_dir, with_id=True)
     out = ranking.facet_filter(
         df,
         {"experience_level": ["Senior", "Executive"], "work_setting": ["Remote"]},
