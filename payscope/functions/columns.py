@@ -6,6 +6,7 @@ inside whole-stage code generation on the JVM; no Python runs per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,13 +19,18 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks).
 
-    ``trim`` removes spaces only, so a regular expression is used.  Case and
+    ``trim`` with no argument removes spaces only; ``btrim`` with the white
+    space set removes all of them without a regular expression.  Case and
     inner text are untouched; null stays null.
     """
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def ordinal(c: ColumnOrName, order: Sequence[str]) -> Column:
@@ -44,13 +50,15 @@ def recode(c: ColumnOrName, mapping: dict[str, str]) -> Column:
 def split_items(c: ColumnOrName, sep: str = ";") -> Column:
     """Split a delimited multi-select answer into stripped, non-empty items.
 
-    Order and repeats are kept; a null answer gives null.
+    White space around each separator and at both ends is removed first (one
+    regular expression per answer), so the split yields stripped items; empty
+    items are then removed.  Only built-in array functions are used, which
+    keeps the expression inside generated code.  Order and repeats are kept;
+    a null answer gives null.
     """
-    import re
-
-    parts = F.split(col(c), re.escape(sep))
-    stripped = F.transform(parts, lambda x: strip_ws(x))
-    return F.filter(stripped, lambda x: x != F.lit(""))
+    ws = "[ \\t\\n\\r\\f\\x0B]*"
+    normalized = F.btrim(F.regexp_replace(col(c), ws + re.escape(sep) + ws, sep), F.lit(WHITESPACE))
+    return F.array_remove(F.split(normalized, re.escape(sep)), "")
 
 
 def currency_code(c: ColumnOrName) -> Column:

@@ -25,6 +25,10 @@ def dense_key(df: DataFrame, order: Sequence[Column | str], key: str, start: int
     over partitions, because range bounds are drawn over the whole sort key.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Range bounds are sampled in a separate pass; checkpointing the input to
+    # the shared checkpoint folder keeps that pass (and a lost task) from
+    # recomputing everything upstream.
+    df = materialize(df)
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
@@ -45,6 +49,19 @@ def dense_key(df: DataFrame, order: Sequence[Column | str], key: str, start: int
     return out.drop("_mid", "_pid", "_loc", "_off")
 
 
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and continue from it.
+
+    This cuts the lineage: later passes (range sampling, a retried task) read
+    the written rows instead of recomputing everything upstream.
+    """
+    from payscope.sources.storage import new_run_folder
+
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def row_ids(df: DataFrame, key: str) -> DataFrame:
     """A distinct bigint per row, with no shuffle (values are not dense)."""
     return df.withColumn(key, F.monotonically_increasing_id())
@@ -58,7 +75,7 @@ def running_total(df: DataFrame, order: str, weight: str, out: str) -> DataFrame
     running sum, and the totals of the partitions before it (one row per
     partition, broadcast) are added.  No single task sees the whole table.
     """
-    ranged = df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df).repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local",
         F.coalesce(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from payscope.functions.columns import median, round_half_up, split_items
-from payscope.operators.keys import dense_key
+from payscope.operators.keys import dense_key, materialize
 
 # The five survey list columns and the skill category each one holds.
 SKILL_COLUMNS = [
@@ -59,18 +59,25 @@ def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COL
     )
 
 
+# Item positions inside one answer stay below this bound, so (respondent id,
+# position) packs exactly into one decimal: id * bound + position.
+_POSITION_BOUND = 1_000_000
+
+
 def build_skill_dimension(survey: DataFrame, columns=SKILL_COLUMNS) -> DataFrame:
     """One member per (skill_name, skill_category), keyed 1..n by category order,
-    then by the first respondent (lowest id) and list position listing it."""
+    then by the first respondent (lowest id) and list position listing it.
+
+    The first appearance is one ``min`` over (id, position) packed into an
+    exact decimal, which hash aggregation handles with a partial aggregate
+    before the shuffle (a ``min`` over a struct would force a sort).
+    """
     items = skill_items(survey, columns=columns)
+    first_seen = F.col("response_id").cast("decimal(38,0)") * F.lit(_POSITION_BOUND) + F.col("pos")
     first = items.groupBy("skill_name", "skill_category").agg(
-        F.min(F.struct("cat_idx", "response_id", "pos")).alias("_first")
-    )
-    keyed = dense_key(
-        first,
-        [F.col("_first.cat_idx"), F.col("_first.response_id"), F.col("_first.pos")],
-        "skill_key",
+        F.min("cat_idx").alias("_cat"), F.min(first_seen).alias("_first")
     )
+    keyed = dense_key(first, [F.col("_cat"), F.col("_first")], "skill_key")
     return keyed.select("skill_key", "skill_name", "skill_category")
 
 
@@ -262,33 +269,41 @@ _REC_SCHEMA = StructType(
 
 
 def _recommend_batches(keys: np.ndarray, lift: np.ndarray, top_n: int):
+    """A mapInPandas step: each respondent's best-lift unknown skills.
+
+    For a batch of baskets as a 0/1 matrix X over the rule skills, the score
+    of candidate b is max over known a of lift[a, b]; known skills are masked
+    out.  ``keys`` is sorted, so a stable sort on the score breaks ties
+    towards the smaller key.
+    """
     index = {int(k): i for i, k in enumerate(keys)}
+    f = len(keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out_r, out_k, out_s, out_rank = [], [], [], []
-            for rid, basket in zip(batch["response_id"], batch["skills"]):
-                known = [index[int(s)] for s in basket if int(s) in index]
-                if not known:
-                    continue
-                score = lift[known].max(axis=0)
-                score[known] = np.nan
-                cand = np.nonzero(score > -np.inf)[0]
-                if cand.size == 0:
-                    continue
-                # Highest score first, then the smaller skill key.
-                order = np.lexsort((keys[cand], -score[cand]))[:top_n]
-                for rank, j in enumerate(cand[order], start=1):
-                    out_r.append(int(rid))
-                    out_k.append(int(keys[j]))
-                    out_s.append(float(score[j]))
-                    out_rank.append(rank)
+            if batch.empty:
+                continue
+            x = np.zeros((len(batch), f), dtype=bool)
+            for r, basket in enumerate(batch["skills"]):
+                cols = [index[int(s)] for s in basket if int(s) in index]
+                x[r, cols] = True
+            score = np.full((len(batch), f), -np.inf)
+            for a in range(f):
+                rows = x[:, a]
+                if rows.any():
+                    score[rows] = np.maximum(score[rows], lift[a][None, :])
+            score[x] = -np.inf
+            order = np.argsort(-score, axis=1, kind="stable")[:, :top_n]
+            best = np.take_along_axis(score, order, axis=1)
+            keep = np.isfinite(best)
+            rid = np.repeat(batch["response_id"].to_numpy(dtype=np.int64), order.shape[1]).reshape(order.shape)
+            rank = np.tile(np.arange(1, order.shape[1] + 1, dtype=np.int32), (len(batch), 1))
             yield pd.DataFrame(
                 {
-                    "response_id": pd.Series(out_r, dtype="int64"),
-                    "rank": pd.Series(out_rank, dtype="int32"),
-                    "skill_key": pd.Series(out_k, dtype="int64"),
-                    "lift": pd.Series(out_s, dtype="float64"),
+                    "response_id": rid[keep],
+                    "rank": rank[keep],
+                    "skill_key": keys[order][keep].astype(np.int64),
+                    "lift": best[keep],
                 }
             )
 
@@ -298,18 +313,22 @@ def _recommend_batches(keys: np.ndarray, lift: np.ndarray, top_n: int):
 def recommend_skills(bridge: DataFrame, rules: DataFrame, top_n: int = 5, min_count: int = 300) -> DataFrame:
     """For every respondent: up to ``top_n`` skills they lack, scored by the best
     lift from any skill they have; ties to the smaller skill key."""
-    both = mirrored_rules(rules, min_count)
-    # Skills that take part in some rule: a subset of the frequent skills.
-    keys = np.array(sorted(r[0] for r in both.select("skill").distinct().collect()), dtype=np.int64)
-    if len(keys) == 0:
+    # The rules hold at most one row per ordered pair of frequent skills;
+    # written once, they are counted and read without recomputation.
+    both = materialize(mirrored_rules(rules, min_count))
+    n_rules = both.count()
+    if n_rules == 0:
         return bridge.sparkSession.createDataFrame([], _REC_SCHEMA)
     baskets = bridge.groupBy("response_id").agg(F.collect_set("skill_key").alias("skills"))
-    if len(keys) <= MAX_MATRIX_SKILLS:
-        index = {int(k): i for i, k in enumerate(keys)}
-        lift = np.full((len(keys), len(keys)), -np.inf)
-        for s, p, v in both.collect():
-            lift[index[s], index[p]] = v
-        return baskets.mapInPandas(_recommend_batches(keys, lift, top_n), _REC_SCHEMA)
+    if n_rules <= MAX_MATRIX_SKILLS * MAX_MATRIX_SKILLS:
+        triples = both.collect()
+        keys = np.array(sorted({r[0] for r in triples}), dtype=np.int64)
+        if len(keys) <= MAX_MATRIX_SKILLS:
+            index = {int(k): i for i, k in enumerate(keys)}
+            lift = np.full((len(keys), len(keys)), -np.inf)
+            for s, p, v in triples:
+                lift[index[s], index[p]] = v
+            return baskets.mapInPandas(_recommend_batches(keys, lift, top_n), _REC_SCHEMA)
     return _recommend_by_join(bridge, both, top_n)
 
 

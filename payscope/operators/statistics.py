@@ -9,7 +9,10 @@ Nothing per-row runs in Python.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -264,45 +267,58 @@ def qq_points(spark: SparkSession, df: DataFrame, value: str, points: int = 200)
     return grid.join(q, grid["i"] == q["pos"] + 1).select("i", "p", "normal_q", "sample_q")
 
 
+def _density_batches(grid: np.ndarray, h: float):
+    """A mapInPandas step: partial kernel sums of (value, count) rows at every grid point."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros(len(grid))
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = batch["x"].to_numpy(dtype=float)
+            c = batch["c"].to_numpy(dtype=float)
+            for lo in range(0, len(x), 4096):
+                u = (grid[None, :] - x[lo : lo + 4096, None]) / h
+                acc += (c[lo : lo + 4096, None] * np.exp(-0.5 * u * u)).sum(axis=0)
+        yield pd.DataFrame({"point": np.arange(1, len(grid) + 1, dtype=np.int32), "k": acc})
+
+    return run
+
+
 def kernel_density(df: DataFrame, value: str, points: int = 200, lo_q: float = 0.01, hi_q: float = 0.99) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid over the clipped values.
 
     Values are clipped to their lo_q..hi_q quantiles; the bandwidth is the
     sample deviation of the clipped values times n^(-1/5).  Two small
-    aggregates fix the clip bounds and the grid (a handful of numbers); the
-    clipped values are then reduced to a (value, count) histogram, and the
-    density at every grid point is one weighted-sum column of a single
-    partially aggregated pass, without pairing rows and grid points.
+    aggregates fix the clip bounds and the grid (a handful of numbers).  The
+    clipped values are reduced to a (value, count) histogram; each task adds
+    up the kernel of its values at every grid point with NumPy and emits one
+    partial sum per point, which Spark then totals -- no row is ever paired
+    with the grid.
     """
+    spark = df.sparkSession
     v = _d(value)
     vals = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-    lo_v, hi_v = vals.select(F.percentile("v", F.array(F.lit(lo_q), F.lit(hi_q))).alias("q")).first()["q"] or (None, None)
-    if lo_v is None:
-        return df.sparkSession.createDataFrame([], "point int, x double, density double")
-    clipped = vals.select(F.least(F.greatest(F.col("v"), F.lit(lo_v)), F.lit(hi_v)).alias("x"))
+    q = vals.select(F.percentile("v", F.array(F.lit(lo_q), F.lit(hi_q))).alias("q")).first()["q"]
+    if q is None:
+        return spark.createDataFrame([], "point int, x double, density double")
+    clipped = vals.select(F.least(F.greatest(F.col("v"), F.lit(q[0])), F.lit(q[1])).alias("x"))
     p = clipped.agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("sd"), F.min("x").alias("lo"), F.max("x").alias("hi")
     ).first()
-    n, sd, lo, hi = p["n"], p["sd"], p["lo"], p["hi"]
-    h = (sd or 0.0) * n ** -0.2 if n else 0.0
-    step = (hi - lo) / (points - 1)
-    grid = [lo + i * step for i in range(points)]
-    hist = clipped.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    n, sd, lo, hi = p["n"], p["sd"] or 0.0, p["lo"], p["hi"]
+    h = sd * n ** -0.2
+    grid = np.linspace(lo, hi, points) if points > 1 else np.array([lo])
     if h <= 0:
-        aggs = [F.sum(F.when(F.col("x") == F.lit(g), F.col("c")).otherwise(0.0)).alias(f"k{i}") for i, g in enumerate(grid)]
-        scale = 1.0
-    else:
-        aggs = [
-            F.sum(F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2))).alias(f"k{i}")
-            for i, g in enumerate(grid)
-        ]
-        scale = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    wide = hist.agg(*aggs)
-    entries = [
-        F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.col(f"k{i}") * F.lit(scale)).alias("density"))
-        for i, g in enumerate(grid)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+        h = 1e-300
+    hist = clipped.groupBy("x").agg(F.count(F.lit(1)).cast("double").alias("c"))
+    partial = hist.mapInPandas(_density_batches(grid, h), "point int, k double")
+    sums = partial.groupBy("point").agg(F.sum("k").alias("k"))
+    grid_df = spark.createDataFrame([(i + 1, float(g)) for i, g in enumerate(grid)], "point int, x double")
+    scale = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
+    return grid_df.join(sums, "point", "left").select(
+        "point", "x", (F.coalesce(F.col("k"), F.lit(0.0)) * F.lit(scale)).alias("density")
+    )
 
 
 def trendline(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -58,15 +58,17 @@ def skill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.build_skill_dimension(raw(spark, data_dir, "survey_responses"))
 
 
-def _dimension_and_bridge(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The skill dimension and bridge, written once and read back.
+def _dimension_and_bridge(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The skill dimension and the bridge built on it.
 
-    Writing both pins the keys and bridge ids on shared storage, so every
-    consumer in the run sees the same rows and a lost task never recomputes
-    different ids.
+    With ``store`` both are written to the shared folder and read back, which
+    pins the keys and bridge ids on storage for every later reader; the
+    analytic jobs use them lazily within one plan instead.
     """
     survey = raw(spark, data_dir, "survey_responses")
     dim = skills.build_skill_dimension(survey)
+    if not store:
+        return dim, skills.build_bridge(survey, dim)
     dim_path = new_run_folder(spark, "dim_skill")
     write_table(dim, dim_path)
     dim = read_written(spark, dim_path)
@@ -78,7 +80,7 @@ def _dimension_and_bridge(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def build_skill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One skill member per (name, category) of the five survey lists, written as a table."""
-    dim, _ = _dimension_and_bridge(spark, data_dir)
+    dim, _ = _dimension_and_bridge(spark, data_dir, store=True)
     return dim
 
 
@@ -87,7 +89,7 @@ BUILD_SKILL_DIMENSION_SQL = SKILL_DIMENSION_CTE + "SELECT skill_key, skill_name,
 
 def build_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent linked to each distinct skill they listed, written as a table."""
-    _, bridge = _dimension_and_bridge(spark, data_dir)
+    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
     return bridge
 
 
@@ -194,7 +196,8 @@ FROM lens GROUP BY 1
 
 
 def all_rules(spark: SparkSession, data_dir: str, min_support: int = 500) -> DataFrame:
-    _, bridge = _dimension_and_bridge(spark, data_dir)
+    # The bridge is read several times here, so it is written once first.
+    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
     return skills.association_rules(bridge, min_support)
 
 
@@ -242,7 +245,7 @@ SELECT skill AS skill_key, CAST(rk AS INTEGER) AS rank, partner AS partner_key,
 
 def recommend_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every respondent, up to five skills they lack, by highest lift from skills they have."""
-    _, bridge = _dimension_and_bridge(spark, data_dir)
+    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
     rules = skills.association_rules(bridge, 500)
     return skills.recommend_skills(bridge, rules, 5, 300)
 
