@@ -67,20 +67,21 @@ def row_ids(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn(key, F.monotonically_increasing_id())
 
 
-def running_total(df: DataFrame, order: str, weight: str, out: str) -> DataFrame:
+def running_total(df: DataFrame, order: str | Sequence[str], weight: str, out: str) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows strictly before each row in ``order``.
 
-    ``order`` must be unique (for example a histogram of distinct values).  The
-    table is range-partitioned on ``order``; each partition computes its own
-    running sum, and the totals of the partitions before it (one row per
-    partition, broadcast) are added.  No single task sees the whole table.
+    ``order`` (one column or several) must be unique.  The table is
+    range-partitioned on it; each partition computes its own running sum,
+    and the totals of the partitions before it (one row per partition,
+    broadcast) are added.  No single task sees the whole table.
     """
-    ranged = materialize(df).repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    cols = [order] if isinstance(order, str) else list(order)
+    ranged = materialize(df).repartitionByRange(*[F.col(c) for c in cols]).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local",
         F.coalesce(
             F.sum(weight).over(
-                Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                Window.partitionBy("_pid").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
