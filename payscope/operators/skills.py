@@ -39,6 +39,17 @@ SKILL_COLUMNS = [
 MAX_MATRIX_SKILLS = 4000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    Exploding answer lists multiplies rows; when a small file arrives as one
+    or two splits, a round-robin repartition lets every core take part.  A
+    large table already has at least that many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COLUMNS) -> DataFrame:
     """One row per listed item: (id, category order, category, position, skill_name).
 
@@ -50,7 +61,9 @@ def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COL
             for i, (c, cat) in enumerate(columns)
         ]
     )
-    long = survey.select(F.col(id_col).alias("response_id"), F.inline(lists))
+    long = spread(survey.select(F.col(id_col), *[F.col(c) for c, _ in columns])).select(
+        F.col(id_col).alias("response_id"), F.inline(lists)
+    )
     return long.select(
         "response_id",
         "cat_idx",
@@ -93,7 +106,9 @@ def build_bridge(survey: DataFrame, dim_skill: DataFrame, columns=SKILL_COLUMNS)
             for c, cat in columns
         ]
     )
-    long = survey.select(F.col("ResponseId").alias("response_id"), F.inline(lists))
+    long = spread(survey.select("ResponseId", *[F.col(c) for c, _ in columns])).select(
+        F.col("ResponseId").alias("response_id"), F.inline(lists)
+    )
     items = long.select("response_id", "skill_category", F.explode("items").alias("skill_name"))
     bridge = items.join(dim_skill, ["skill_name", "skill_category"])
     return bridge.select(
@@ -102,9 +117,12 @@ def build_bridge(survey: DataFrame, dim_skill: DataFrame, columns=SKILL_COLUMNS)
 
 
 def skill_demand(bridge: DataFrame, dim_skill: DataFrame) -> DataFrame:
-    """Respondents per skill and their percent (2 dp) of respondents in the bridge."""
+    """Respondents per skill and their percent (2 dp) of respondents in the bridge.
+
+    Bridge pairs are distinct, so a skill's respondents are its row count.
+    """
     total = bridge.select(F.count_distinct("response_id").alias("n")).scalar()
-    per = bridge.groupBy("skill_key").agg(F.count_distinct("response_id").alias("respondents"))
+    per = bridge.groupBy("skill_key").agg(F.count(F.lit(1)).alias("respondents"))
     out = per.join(dim_skill, "skill_key")
     return out.select(
         "skill_key",
@@ -204,7 +222,8 @@ def association_rules(bridge: DataFrame, min_support: int = 500) -> DataFrame:
     skills seen together (skill_a the lower key).  N counts all bridge respondents."""
     spark = bridge.sparkSession
     total = bridge.select(F.count_distinct("response_id").alias("n")).scalar()
-    counts = bridge.groupBy("skill_key").agg(F.count_distinct("response_id").alias("n_s"))
+    # Bridge pairs are distinct, so a skill's respondents are its row count.
+    counts = bridge.groupBy("skill_key").agg(F.count(F.lit(1)).alias("n_s"))
     frequent = counts.filter(F.col("n_s") >= min_support)
     # The frequent skills are a subset of the skill vocabulary.
     keys = np.array(sorted(r[0] for r in frequent.select("skill_key").collect()), dtype=np.int64)

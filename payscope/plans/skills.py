@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payscope.operators import skills, text
 from payscope.plans.inputs import clean_postings, raw, survey_pay_subset
+from payscope.operators.keys import materialize
 from payscope.sources.storage import new_run_folder, read_written, write_table
 
 _LIST_UNION = "\n  UNION ALL\n".join(
@@ -66,9 +67,11 @@ def _dimension_and_bridge(spark: SparkSession, data_dir: str, store: bool = Fals
     analytic jobs use them lazily within one plan instead.
     """
     survey = raw(spark, data_dir, "survey_responses")
-    dim = skills.build_skill_dimension(survey)
     if not store:
+        # The dimension is small and read more than once: write it once.
+        dim = materialize(skills.build_skill_dimension(survey), "dim_skill")
         return dim, skills.build_bridge(survey, dim)
+    dim = skills.build_skill_dimension(survey)
     dim_path = new_run_folder(spark, "dim_skill")
     write_table(dim, dim_path)
     dim = read_written(spark, dim_path)
@@ -142,6 +145,7 @@ def skill_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_vocabulary(skill_dimension(spark, data_dir))
 
 
+
 SKILL_VOCABULARY_SQL = SKILL_DIMENSION_CTE + """
 SELECT 'category' AS kind, skill_category AS name, count(*) AS n FROM dim GROUP BY skill_category
 UNION ALL
