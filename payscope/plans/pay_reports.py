@@ -21,7 +21,7 @@ _PROVINCE_LIST = ", ".join(f"'{p}'" for p in MERIDIA_PROVINCES)
 
 # Clean pay reports in SQL: parsed location, outlier flag, renamed columns.
 CLEAN_PAY_REPORTS_CTE = r"""
-WITH fence AS (
+WITH report_fence AS (
   SELECT quantile_cont(totalyearlycompensation, 0.25) AS p25, quantile_cont(totalyearlycompensation, 0.75) AS p75
   FROM pay_reports
 ),
@@ -42,7 +42,7 @@ reports AS (
     coalesce(totalyearlycompensation < p25 - 1.5 * (p75 - p25) OR totalyearlycompensation > p75 + 1.5 * (p75 - p25), false)
       AS total_comp_is_outlier,
     'pay_reports' AS source_dataset
-  FROM parts, fence
+  FROM parts, report_fence
 )
 """.replace("PROVINCES", _PROVINCE_LIST)
 

@@ -9,6 +9,7 @@ from payscope.operators import quality
 from payscope.functions.columns import strip_ws
 from payscope.operators.cleaning import PAY_REPORT_RENAMES, split_location
 from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
+from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
 from payscope.sources.tables import JOB_POSTINGS, PAY_REPORTS, SURVEY_RESPONSES
 
 # The pay column of each raw source.
@@ -197,3 +198,17 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     before = raw(spark, data_dir, "job_postings")
     after = clean_postings(spark, data_dir)
     return quality.cleaning_summary(before, after, "salary_is_outlier")
+
+
+SOURCE_OVERLAP_SQL = CLEAN_PAY_REPORTS_CTE + r"""
+, p AS (
+  SELECT regexp_replace(company_location, '^\s+|\s+$', '', 'g') AS country, regexp_replace(job_title, '^\s+|\s+$', '', 'g') AS title
+  FROM job_postings
+),
+pk AS (SELECT country, title, count(*) AS na FROM p WHERE country IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2),
+rk AS (SELECT country, title, count(*) AS nb FROM reports WHERE country IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT coalesce(sum(na * nb), 0) AS pairs, coalesce(sum(na), 0) AS matched_rows FROM pk JOIN rk USING (country, title))
+SELECT CAST(pairs AS BIGINT) AS pairs, 100.0 * pairs / (SELECT count(*) FROM job_postings) AS pairs_pct,
+  CAST(matched_rows AS BIGINT) AS matched_rows, 100.0 * matched_rows / (SELECT count(*) FROM job_postings) AS matched_pct
+FROM m
+"""

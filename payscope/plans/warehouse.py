@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from payscope.operators import skills as skill_ops
 from payscope.operators import warehouse as wh
-from payscope.operators.cleaning import split_location
+from payscope.operators.cleaning import MERIDIA_PROVINCES, split_location
 from payscope.functions.columns import median, strip_ws
 from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
+from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
+from payscope.plans.postings import CLEAN_POSTINGS_CTE
 from payscope.sources.storage import new_run_folder, read_written, write_csv, read_csv, write_table
 from payscope.sources.tables import read_table, require_columns, REQUIRED_COLUMNS
 
@@ -505,3 +507,197 @@ def export_clean_postings_csv(spark: SparkSession, data_dir: str, path: str | No
     out = path or new_run_folder(spark, "postings_csv")
     write_csv(df, out)
     return read_csv(spark, out, df.schema)
+
+
+# ---------------------------------------------------------------- SQL statements
+
+_WS = r"'^\s+|\s+$'"
+_PROVINCES = ", ".join(f"'{p}'" for p in MERIDIA_PROVINCES)
+
+# Conformed dimensions and lookups in SQL (binary name order for keys).
+CONFORMED_CTE = rf"""
+WITH dim_country AS (
+  SELECT row_number() OVER (ORDER BY canonical_name) AS country_key, canonical_name AS country_name
+  FROM (SELECT DISTINCT canonical_name FROM country_resolution WHERE canonical_name IS NOT NULL)
+),
+countries AS (
+  SELECT r.raw_country_string AS raw, d.country_key FROM country_resolution r JOIN dim_country d ON d.country_name = r.canonical_name
+),
+dim_role AS (
+  SELECT row_number() OVER (ORDER BY role_family_name) AS role_family_key, role_family_name, min_cat AS role_category
+  FROM (SELECT role_family_name, min(role_category) AS min_cat FROM role_mapping GROUP BY 1)
+),
+roles AS (SELECT DISTINCT m.source, m.raw_value, d.role_family_key FROM role_mapping m JOIN dim_role d USING (role_family_name)),
+members AS (
+  SELECT 'experience_level' AS dimension, v AS member_name, v AS member_label, o AS sort_order
+  FROM (VALUES ('Entry-level', 1), ('Mid-level', 2), ('Senior', 3), ('Executive', 4)) t(v, o)
+  UNION ALL SELECT 'company_size', v, l, o FROM (VALUES ('S', 'Small', 1), ('M', 'Medium', 2), ('L', 'Large', 3)) t(v, l, o)
+  UNION ALL SELECT 'employment_type', v, v, NULL FROM (
+    SELECT DISTINCT regexp_replace(employment_type, {_WS}, '', 'g') AS v FROM job_postings UNION SELECT 'Freelance') WHERE v IS NOT NULL
+  UNION ALL SELECT 'remote_status', v, v, NULL FROM (
+    SELECT DISTINCT regexp_replace(work_setting, {_WS}, '', 'g') AS v FROM job_postings) WHERE v IS NOT NULL
+  UNION ALL SELECT 'education', education_name, education_name, min(sort_order) FROM education_mapping GROUP BY education_name
+),
+ordered AS (
+  SELECT dimension, row_number() OVER (PARTITION BY dimension ORDER BY sort_order NULLS LAST, member_name) AS member_key,
+    member_name, member_label, CAST(sort_order AS INTEGER) AS sort_order
+  FROM members
+),
+dim_company AS (
+  SELECT row_number() OVER (ORDER BY company_name COLLATE "C") AS company_key, company_name
+  FROM (SELECT DISTINCT coalesce(company, 'Unknown') AS company_name FROM pay_reports UNION SELECT 'Unknown')
+),
+years AS (
+  SELECT DISTINCT year FROM (
+    SELECT work_year AS year FROM job_postings
+    UNION ALL SELECT year(try_strptime(timestamp, '%-m/%-d/%Y %-H:%M:%S')) FROM pay_reports
+    UNION ALL SELECT 2024) WHERE year IS NOT NULL
+)
+"""
+
+BUILD_ORDERED_DIMENSIONS_SQL = CONFORMED_CTE + "SELECT dimension, member_key, member_name, member_label, sort_order FROM ordered"
+
+RESOLVE_COUNTRY_NAMES_SQL = rf"""
+WITH raw_values AS (
+  SELECT DISTINCT raw_value FROM (
+    SELECT regexp_replace(company_location, {_WS}, '', 'g') AS raw_value FROM job_postings
+    UNION ALL SELECT regexp_replace(employee_residence, {_WS}, '', 'g') FROM job_postings
+    UNION ALL SELECT CASE WHEN len(pr) = 2 THEN (CASE WHEN pr[2] IN ({_PROVINCES}) THEN 'Meridia' ELSE pr[2] END)
+                          WHEN len(pr) >= 3 THEN array_to_string(pr[3:], ', ') END
+      FROM (SELECT list_transform(string_split(location, ','), lambda x: regexp_replace(x, {_WS}, '', 'g')) AS pr FROM pay_reports)
+    UNION ALL SELECT Country FROM survey_responses
+  ) WHERE raw_value IS NOT NULL
+),
+canon AS (
+  SELECT canonical_name, min(iso_alpha2) AS iso_alpha2, min(continent) AS continent
+  FROM country_resolution WHERE canonical_name IS NOT NULL GROUP BY 1
+)
+SELECT v.raw_value,
+  CASE WHEN e.raw_country_string IS NOT NULL THEN e.canonical_name ELSE v.raw_value END AS canonical_name,
+  CASE WHEN e.raw_country_string IS NOT NULL THEN e.iso_alpha2 WHEN c.canonical_name IS NOT NULL THEN c.iso_alpha2 END AS iso_alpha2,
+  CASE WHEN e.raw_country_string IS NOT NULL THEN e.continent WHEN c.canonical_name IS NOT NULL THEN c.continent END AS continent,
+  CASE WHEN e.raw_country_string IS NOT NULL AND e.canonical_name IS NULL THEN 'blocked'
+       WHEN e.raw_country_string IS NOT NULL THEN 'exact'
+       WHEN c.canonical_name IS NOT NULL THEN 'canonical' ELSE 'none' END AS match
+FROM raw_values v
+LEFT JOIN country_resolution e ON e.raw_country_string = v.raw_value
+LEFT JOIN canon c ON c.canonical_name = v.raw_value
+"""
+
+
+def _merge_ctes(first: str, second: str) -> str:
+    """Join two WITH blocks into one."""
+    return first.rstrip() + ",\n" + second.strip()[len("WITH "):]
+
+
+
+# The three facts in SQL, over the conformed dimensions.
+FACTS_CTE = _merge_ctes(_merge_ctes(CONFORMED_CTE, CLEAN_POSTINGS_CTE), CLEAN_PAY_REPORTS_CTE) + """,
+fact_postings AS (
+  SELECT p.job_id, CAST(p.work_year AS INTEGER) AS date_key, c1.country_key, c2.country_key AS employee_country_key,
+    el.member_key AS experience_level_key, et.member_key AS employment_type_key, cs.member_key AS company_size_key,
+    r.role_family_key, rs.member_key AS remote_status_key, p.job_title, p.salary_in_usd AS salary_usd,
+    p.salary_is_outlier, 'postings' AS source_dataset
+  FROM postings p
+  JOIN years y ON y.year = p.work_year
+  JOIN countries c1 ON c1.raw = p.company_location
+  JOIN countries c2 ON c2.raw = p.employee_residence
+  JOIN ordered el ON el.dimension = 'experience_level' AND el.member_name = p.experience_level
+  JOIN ordered et ON et.dimension = 'employment_type' AND et.member_name = p.employment_type
+  JOIN ordered cs ON cs.dimension = 'company_size' AND cs.member_name = p.company_size
+  JOIN roles r ON r.source = 'postings (job_category)' AND r.raw_value = p.job_category
+  JOIN ordered rs ON rs.dimension = 'remote_status' AND rs.member_name = p.work_setting
+),
+edu_reports AS (
+  SELECT DISTINCT m.raw_value, o.member_key AS education_key FROM education_mapping m
+  JOIN ordered o ON o.dimension = 'education' AND o.member_name = m.education_name WHERE m.source = 'pay_reports'
+),
+edu_survey AS (
+  SELECT DISTINCT m.raw_value, o.member_key AS education_key FROM education_mapping m
+  JOIN ordered o ON o.dimension = 'education' AND o.member_name = m.education_name WHERE m.source = 'survey'
+),
+fact_compensation AS (
+  SELECT r.record_id, CAST(year(try_strptime(r.timestamp, '%-m/%-d/%Y %-H:%M:%S')) AS INTEGER) AS date_key,
+    dc.company_key, c.country_key, ro.role_family_key, e.education_key, r.city, r.region,
+    TRY_CAST(r.total_yearly_compensation AS DECIMAL(12,2)) AS total_yearly_compensation,
+    TRY_CAST(r.base_salary AS DECIMAL(12,2)) AS base_salary,
+    TRY_CAST(r.stock_grant_value AS DECIMAL(12,2)) AS stock_grant_value,
+    TRY_CAST(r.bonus AS DECIMAL(12,2)) AS bonus,
+    TRY_CAST(r.years_of_experience AS DECIMAL(4,1)) AS years_of_experience,
+    TRY_CAST(r.years_at_company AS DECIMAL(4,1)) AS years_at_company,
+    CASE WHEN length(r.gender) <= 20 THEN r.gender END AS gender,
+    r.total_comp_is_outlier, r.source_dataset
+  FROM reports r
+  JOIN countries c ON c.raw = r.country
+  JOIN roles ro ON ro.source = 'pay_reports (title)' AND ro.raw_value = r.title
+  JOIN dim_company dc ON dc.company_name = coalesce(r.company, 'Unknown')
+  LEFT JOIN edu_reports e ON e.raw_value = r.Education
+),
+survey_fence AS (
+  SELECT quantile_cont(ConvertedCompYearly, 0.25) AS p25, quantile_cont(ConvertedCompYearly, 0.75) AS p75
+  FROM survey_responses WHERE ConvertedCompYearly IS NOT NULL AND Country IS NOT NULL
+),
+fact_respondents AS (
+  SELECT s.ResponseId AS response_id, 2024 AS date_key, c.country_key, ro.role_family_key, et.member_key AS employment_type_key,
+    e.education_key,
+    CASE WHEN s.YearsCodePro = 'Less than 1 year' THEN 0.5 WHEN s.YearsCodePro = 'More than 50 years' THEN 50.0
+         ELSE TRY_CAST(s.YearsCodePro AS DOUBLE) END AS years_code_pro,
+    s.OrgSize AS org_size, s.Industry AS industry, s.ConvertedCompYearly AS comp_usd,
+    coalesce(s.ConvertedCompYearly IS NOT NULL AND s.Country IS NOT NULL AND s.ConvertedCompYearly < 1000, false) AS below_sanity_floor,
+    coalesce(s.ConvertedCompYearly IS NOT NULL AND s.Country IS NOT NULL
+      AND (s.ConvertedCompYearly < f.p25 - 1.5 * (f.p75 - f.p25) OR s.ConvertedCompYearly > f.p75 + 1.5 * (f.p75 - f.p25)), false)
+      AS comp_is_outlier,
+    'survey' AS source_dataset
+  FROM survey_responses s CROSS JOIN survey_fence f
+  LEFT JOIN countries c ON c.raw = s.Country
+  LEFT JOIN roles ro ON ro.source = 'survey (DevType)' AND ro.raw_value = s.DevType
+  LEFT JOIN ordered et ON et.dimension = 'employment_type' AND et.member_name = CASE
+    WHEN contains(s.Employment, 'Employed, full-time') THEN 'Full-time'
+    WHEN contains(s.Employment, 'Employed, part-time') THEN 'Part-time'
+    WHEN contains(s.Employment, 'Independent contractor, freelancer, or self-employed') THEN 'Freelance' END
+  LEFT JOIN edu_survey e ON e.raw_value = s.EdLevel
+)
+"""
+
+BUILD_FACT_POSTINGS_SQL = FACTS_CTE + "SELECT * FROM fact_postings"
+BUILD_FACT_COMPENSATION_SQL = FACTS_CTE + "SELECT * FROM fact_compensation"
+BUILD_FACT_RESPONDENTS_SQL = FACTS_CTE + "SELECT * FROM fact_respondents"
+
+STAR_JOIN_POSTINGS_SQL = FACTS_CTE + """
+SELECT f.job_id, f.date_key AS work_year, f.job_title, dr.role_family_name AS job_category,
+  el.member_name AS experience_level, et.member_name AS employment_type, cs.member_name AS company_size,
+  rs.member_name AS work_setting, c1.country_name AS company_location, c2.country_name AS employee_residence,
+  f.salary_usd, f.salary_is_outlier
+FROM fact_postings f
+JOIN dim_country c1 ON c1.country_key = f.country_key
+JOIN dim_country c2 ON c2.country_key = f.employee_country_key
+JOIN ordered el ON el.dimension = 'experience_level' AND el.member_key = f.experience_level_key
+JOIN ordered et ON et.dimension = 'employment_type' AND et.member_key = f.employment_type_key
+JOIN ordered cs ON cs.dimension = 'company_size' AND cs.member_key = f.company_size_key
+JOIN ordered rs ON rs.dimension = 'remote_status' AND rs.member_key = f.remote_status_key
+JOIN dim_role dr ON dr.role_family_key = f.role_family_key
+"""
+
+CROSS_SOURCE_BY_ROLE_SQL = FACTS_CTE + """
+, pay AS (
+  SELECT source_dataset, role_family_key, CAST(salary_usd AS DOUBLE) AS pay FROM fact_postings
+  UNION ALL SELECT source_dataset, role_family_key, CAST(total_yearly_compensation AS DOUBLE) FROM fact_compensation
+  UNION ALL SELECT source_dataset, role_family_key, comp_usd FROM fact_respondents
+)
+SELECT p.source_dataset, d.role_category, count(*) AS n, avg(p.pay) AS mean_pay
+FROM pay p JOIN dim_role d ON d.role_family_key = p.role_family_key
+WHERE p.pay IS NOT NULL GROUP BY 1, 2
+"""
+
+SIDE_BY_SIDE_MEDIANS_SQL = CLEAN_PAY_REPORTS_CTE + rf"""
+, lookup AS (SELECT raw_country_string AS raw, canonical_name AS country_name FROM country_resolution WHERE canonical_name IS NOT NULL),
+p AS (
+  SELECT l.country_name, quantile_cont(j.salary_in_usd, 0.5) AS m FROM job_postings j
+  JOIN lookup l ON l.raw = regexp_replace(j.company_location, {_WS}, '', 'g') GROUP BY 1
+),
+r AS (SELECT l.country_name, quantile_cont(x.total_yearly_compensation, 0.5) AS m FROM reports x JOIN lookup l ON l.raw = x.country GROUP BY 1),
+s AS (SELECT l.country_name, quantile_cont(x.ConvertedCompYearly, 0.5) AS m FROM survey_responses x JOIN lookup l ON l.raw = x.Country GROUP BY 1),
+names AS (SELECT country_name FROM p UNION SELECT country_name FROM r UNION SELECT country_name FROM s)
+SELECT n.country_name, p.m AS postings_median, r.m AS pay_reports_median, s.m AS survey_median
+FROM names n LEFT JOIN p USING (country_name) LEFT JOIN r USING (country_name) LEFT JOIN s USING (country_name)
+"""
