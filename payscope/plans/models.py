@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,24 +139,26 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: i
     grid = [(t, d, r, s) for t in SEARCH_TREES for d in SEARCH_DEPTH for r in SEARCH_RATE for s in SEARCH_SUBSAMPLE]
     draws = random.Random(SEED).sample(grid, min(n_iter, len(grid)))
     train = ml.fold_column(_regression_rows(split_postings(spark, data_dir)).filter(F.col("split") == "train"), "job_id", folds, SEED)
+    # The one-hot encoding holds no label information, so it is fitted once on
+    # the training rows and every candidate fit reuses the encoded table.
+    encoder = ml.fit_pipeline(ml.one_hot_stages(POSTING_FEATURES, ["work_year"]), train)
+    encoded = materialize(encoder.transform(train).select("features", "label", "fold"), "search_rows")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=SEED)
-    pipeline_stages = ml.one_hot_stages(POSTING_FEATURES, ["work_year"]) + [gbt]
-    from pyspark.ml import Pipeline
-
-    pipeline = Pipeline(stages=pipeline_stages)
     maps = []
     for t, d, r, s in draws:
         maps.append({gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: r, gbt.subsamplingRate: s})
     cv = CrossValidator(
-        estimator=pipeline,
+        estimator=gbt,
         estimatorParamMaps=maps,
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2"),
         foldCol="fold",
-        parallelism=4,
+        parallelism=8,
         seed=SEED,
     )
-    fitted = cv.fit(train.withColumn("fold", F.col("fold") - 1))
-    fitted.bestModel.write().overwrite().save(new_run_folder(spark, "pay_model_search"))
+    fitted = cv.fit(encoded.withColumn("fold", F.col("fold") - 1))
+    folder = new_run_folder(spark, "pay_model_search")
+    encoder.write().overwrite().save(f"{folder}/encoder")
+    fitted.bestModel.write().overwrite().save(f"{folder}/best")
     scores = list(fitted.avgMetrics)
     best = int(np.argmax(scores))
     rows = [(t, d, float(r), float(s), float(scores[i]), i == best) for i, (t, d, r, s) in enumerate(draws)]
