@@ -47,7 +47,47 @@ def welch_ttest(df: DataFrame, group: str, a: str, b: str, value: str) -> DataFr
         F.avg(vb).alias("mean_b"),
         F.var_samp(va).alias("_va"),
         F.var_samp(vb).alias("_vb"),
-    ).filter((F.col("n_a") >= 2) & (F.col("n_b") >= 2))
+    )
+    return _welch_from_moments(s, [])
+
+
+def welch_ttest_largest_pair(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Welch t-test of ``value`` between the two groups with the most non-null values.
+
+    Each group is first reduced to its count, mean and sample variance (a
+    partial aggregate, so a hot group costs one partial row per task).  The
+    largest group is ``a`` and the next ``b``; equal counts go to the smaller
+    group name.  Same columns as :func:`welch_ttest`, led by ``group_a`` and
+    ``group_b``; no row when there are fewer than two groups of 2+ values.
+    """
+    v = _d(value)
+    per_group = (
+        df.filter(F.col(group).isNotNull() & v.isNotNull())
+        .groupBy(group)
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("m"), F.var_samp(v).alias("vs"))
+    )
+    # One row per distinct group value: ranking them in one task is bounded by
+    # the number of groups, not by the number of rows.
+    ranked = per_group.withColumn("_r", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(group))))
+    top = ranked.filter(F.col("_r") <= 2)
+    first = F.col("_r") == 1
+    second = F.col("_r") == 2
+    s = top.agg(
+        F.max(F.when(first, F.col(group))).alias("group_a"),
+        F.max(F.when(second, F.col(group))).alias("group_b"),
+        F.coalesce(F.max(F.when(first, F.col("n"))), F.lit(0)).alias("n_a"),
+        F.coalesce(F.max(F.when(second, F.col("n"))), F.lit(0)).alias("n_b"),
+        F.max(F.when(first, F.col("m"))).alias("mean_a"),
+        F.max(F.when(second, F.col("m"))).alias("mean_b"),
+        F.max(F.when(first, F.col("vs"))).alias("_va"),
+        F.max(F.when(second, F.col("vs"))).alias("_vb"),
+    )
+    return _welch_from_moments(s, ["group_a", "group_b"])
+
+
+def _welch_from_moments(s: DataFrame, lead: list[str]) -> DataFrame:
+    """t, df, p and gap from counts, means and sample variances of two sides."""
+    s = s.filter((F.col("n_a") >= 2) & (F.col("n_b") >= 2))
     se2a = F.col("_va") / F.col("n_a")
     se2b = F.col("_vb") / F.col("n_b")
     s = s.withColumn("_se", F.sqrt(se2a + se2b)).withColumn(
@@ -60,15 +100,16 @@ def welch_ttest(df: DataFrame, group: str, a: str, b: str, value: str) -> DataFr
         ),
     )
     return s.select(
-        "n_a",
-        "n_b",
+        *lead,
+        F.col("n_a").cast("bigint").alias("n_a"),
+        F.col("n_b").cast("bigint").alias("n_b"),
         "mean_a",
         "mean_b",
         "t",
         "df",
         t_two_sided_p_udf(F.col("t"), F.col("df")).alias("p_value"),
         F.try_divide(F.lit(100.0) * F.col("mean_a"), F.col("mean_b")).alias("_g"),
-    ).select("n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value", (F.col("_g") - 100.0).alias("gap_pct"))
+    ).select(*lead, "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value", (F.col("_g") - 100.0).alias("gap_pct"))
 
 
 def one_way_anova(df: DataFrame, group: str, value: str, min_n: int = 30) -> DataFrame:

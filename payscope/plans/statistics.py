@@ -16,7 +16,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from payscope.functions.distributions import f_sf
 from payscope.operators import statistics as st
 from payscope.operators.cleaning import EXPERIENCE_ORDER
-from payscope.plans.inputs import clean_postings, raw
+from payscope.functions.columns import parse_years
+from payscope.plans.inputs import clean_postings, raw, survey_pay_subset
 
 # The pay column of each source, as (source_dataset, table, column).
 SOURCE_PAY_COLUMNS = [
@@ -36,6 +37,26 @@ def anova_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.one_way_anova(clean_postings(spark, data_dir), "experience_level", "salary_in_usd", 30)
 
 
+def welch_ttest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch t-test of posting pay between the two company countries with the most postings."""
+    return st.welch_ttest_largest_pair(clean_postings(spark, data_dir), "company_location", "salary_in_usd")
+
+
+def anova_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-way ANOVA of posting pay across job categories (groups of 30+)."""
+    return st.one_way_anova(clean_postings(spark, data_dir), "job_category", "salary_in_usd", 30)
+
+
+def pearson_survey_years_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of professional coding years and dollar pay among paid survey respondents.
+
+    "Less than 1 year" counts as 0.5 and "More than 50 years" as 51; other
+    answers that are not numbers drop out with the pairs that lack pay.
+    """
+    paid = survey_pay_subset(spark, data_dir).withColumn("years_code_pro", parse_years("YearsCodePro", 51.0))
+    return st.pearson_test(paid, "years_code_pro", "ConvertedCompYearly")
+
+
 def pearson_experience_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of years of experience and total pay in pay reports, with its test."""
     return st.pearson_test(raw(spark, data_dir, "pay_reports"), "yearsofexperience", "totalyearlycompensation")

@@ -36,9 +36,10 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
         )
+    # The context's checkpoint folder is what later calls read back;
+    # ``spark.checkpoint.dir`` itself is a static setting once the session runs.
     root = tempfile.mkdtemp(prefix="payscope-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -17,6 +17,11 @@ def _spread(spark, pdf, parts=5):
     return spark.createDataFrame(pdf).repartition(parts)
 
 
+def _nulls(pdf):
+    """Missing values as nulls (as Parquet stores them), not NaN."""
+    return pdf.astype(object).where(pdf.notna(), None)
+
+
 def test_dense_key_matches_sorting(spark):
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"g": rng.integers(0, 3, 500), "v": rng.permutation(500)})
@@ -87,6 +92,62 @@ def test_welch_matches_formula(spark):
     assert 0.0 <= r["p_value"] <= 1.0
 
 
+def test_welch_largest_pair_picks_two_biggest_groups(spark):
+    rng = np.random.default_rng(16)
+    a, b, c = rng.normal(10, 2, 50), rng.normal(12, 4, 30), rng.normal(9, 1, 30)
+    pdf = pd.DataFrame(
+        {
+            "g": ["big"] * 50 + ["tie_y"] * 30 + ["tie_x"] * 30 + [None, "big", "lone"],
+            "v": np.concatenate([a, b, c, [5.0, np.nan, 7.0]]),
+        }
+    )
+    r = statistics.welch_ttest_largest_pair(_spread(spark, _nulls(pdf)), "g", "v").first()
+    # Equal counts go to the smaller name; a null group or null value is not counted.
+    assert (r["group_a"], r["group_b"], r["n_a"], r["n_b"]) == ("big", "tie_x", 50, 30)
+    va, vc = a.var(ddof=1) / 50, c.var(ddof=1) / 30
+    assert r["t"] == pytest.approx((a.mean() - c.mean()) / math.sqrt(va + vc))
+    assert r["df"] == pytest.approx((va + vc) ** 2 / (va**2 / 49 + vc**2 / 29))
+    assert r["gap_pct"] == pytest.approx(100 * (a.mean() / c.mean() - 1))
+
+
+def test_welch_largest_pair_needs_two_groups(spark):
+    pdf = pd.DataFrame({"g": ["only"] * 5, "v": np.arange(5.0)})
+    assert statistics.welch_ttest_largest_pair(_spread(spark, pdf), "g", "v").count() == 0
+
+
+def test_anova_matches_direct_sums(spark):
+    rng = np.random.default_rng(17)
+    sizes = {"a": 40, "b": 35, "c": 31, "small": 10}
+    pdf = pd.concat(
+        [pd.DataFrame({"g": k, "v": rng.normal(10 + i, 2, n)}) for i, (k, n) in enumerate(sizes.items())],
+        ignore_index=True,
+    )
+    r = statistics.one_way_anova(_spread(spark, pdf), "g", "v", 30).first()
+    kept = pdf[pdf["g"] != "small"]
+    gm = kept.groupby("g")["v"]
+    ssb = (gm.count() * (gm.mean() - kept["v"].mean()) ** 2).sum()
+    ssw = ((kept["v"] - gm.transform("mean")) ** 2).sum()
+    f = (ssb / 2) / (ssw / (len(kept) - 3))
+    all_mean = pdf["v"].mean()
+    eta = (gm.count() * (gm.mean() - all_mean) ** 2).sum() / ((pdf["v"] - all_mean) ** 2).sum()
+    assert r["groups"] == 3
+    assert r["f_stat"] == pytest.approx(f)
+    assert r["eta_squared"] == pytest.approx(eta)
+    assert 0.0 <= r["p_value"] <= 1.0
+
+
+def test_pearson_matches_numpy_on_complete_pairs(spark):
+    rng = np.random.default_rng(18)
+    x = rng.normal(0, 1, 200)
+    y = 0.4 * x + rng.normal(0, 1, 200)
+    x[:7] = np.nan
+    y[190:] = np.nan
+    r = statistics.pearson_test(_spread(spark, _nulls(pd.DataFrame({"x": x, "y": y}))), "x", "y").first()
+    ok = ~(np.isnan(x) | np.isnan(y))
+    assert r["n"] == ok.sum()
+    assert r["r"] == pytest.approx(np.corrcoef(x[ok], y[ok])[0, 1])
+
+
 def test_recommendations_match_brute_force(spark):
     rng = np.random.default_rng(7)
     pairs = {(rid, int(s)) for rid in range(60) for s in rng.choice(8, rng.integers(1, 5), replace=False)}
