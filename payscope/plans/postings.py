@@ -532,3 +532,38 @@ SELECT job_id, experience_level, work_setting, salary_in_usd, job_title FROM pos
 WHERE experience_level IN ('Senior', 'Executive') AND work_setting IN ('Remote')
   AND salary_in_usd BETWEEN 120000 AND 250000
 """
+
+
+def category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide table: per work year, the percent of its postings in each job category."""
+    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "job_category", share=True)
+
+
+def company_size_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide table: per work year, the percent of its postings from each company size.
+
+    A sudden swing in this mix between years points at a change in how the
+    postings were collected rather than in the market.
+    """
+    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "company_size", share=True)
+
+
+def experience_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide table: per work year, the percent of its postings at each experience level."""
+    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "experience_level", share=True)
+
+
+def _share_by_year_sql(column: str) -> str:
+    return CLEAN_POSTINGS_CTE + f"""
+, cells AS (
+  SELECT work_year, {column} AS label,
+    100.0 * count(*) / sum(count(*)) OVER (PARTITION BY work_year) AS share
+  FROM postings WHERE {column} IS NOT NULL GROUP BY work_year, {column}
+)
+SELECT * FROM (PIVOT cells ON label USING first(share) GROUP BY work_year)
+"""
+
+
+CATEGORY_SHARE_BY_YEAR_SQL = _share_by_year_sql("job_category")
+COMPANY_SIZE_SHARE_BY_YEAR_SQL = _share_by_year_sql("company_size")
+EXPERIENCE_SHARE_BY_YEAR_SQL = _share_by_year_sql("experience_level")

@@ -22,7 +22,7 @@ from payscope.functions.columns import median, strip_ws
 from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
 from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
 from payscope.plans.postings import CLEAN_POSTINGS_CTE
-from payscope.sources.storage import new_run_folder, read_written, write_csv, read_csv, write_table
+from payscope.sources.storage import new_run_folder, read_csv_typed, read_written, write_csv, write_table
 from payscope.sources.tables import read_table, require_columns, REQUIRED_COLUMNS
 
 ORDERED_TABLES = {
@@ -506,7 +506,7 @@ def export_clean_postings_csv(spark: SparkSession, data_dir: str, path: str | No
     df = clean_postings(spark, data_dir, with_id=True).select(*EXPORT_COLUMNS)
     out = path or new_run_folder(spark, "postings_csv")
     write_csv(df, out)
-    return read_csv(spark, out, df.schema)
+    return read_csv_typed(spark, out, df.schema).select(*EXPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -13,7 +13,10 @@ import os
 import tempfile
 import uuid
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -106,6 +109,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
+def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str] | StructType) -> DataFrame:
+    """Read a header CSV folder with every field as text, then type columns by name.
+
+    ``types`` maps column names to Spark SQL types (or is a schema).  A
+    declared CSV schema binds to the file's columns by position, so a file
+    whose columns were reordered would silently land in the wrong fields;
+    binding by header name avoids that.  A value that does not parse as its
+    type becomes null instead of failing the read.  Columns not named keep
+    their text.
+    """
+    if isinstance(types, StructType):
+        types = {f.name: f.dataType.simpleString() for f in types.fields}
+    text = (
+        spark.read.option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .csv(path)
+    )
+    missing = [c for c in types if c not in text.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are not in the header of {path}")
+    return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in text.columns])
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for local file-system checks."""
     return path[5:] if path.startswith("file:") else path

@@ -165,3 +165,48 @@ def test_distribution_functions():
     assert betainc(2.0, 3.0, 0.4) == pytest.approx(0.5248, abs=1e-12)
     assert t_sf_two_sided(0.0, 5) == pytest.approx(1.0)
     assert math.isnan(f_sf(float("nan"), 2, 3))
+
+
+def test_read_csv_typed_binds_by_header_name(spark, tmp_path):
+    # Made-up rows: quoted commas and line breaks, an empty field, a number that does not parse.
+    folder = tmp_path / "typed"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(
+        'flag,name,n,amount\ntrue,"a, ""b""\nc",7,1.5\nno,,x,\n,plain,12,-3\n'
+    )
+    from payscope.sources.storage import read_csv_typed
+
+    out = read_csv_typed(spark, str(folder), {"n": "bigint", "amount": "double", "flag": "boolean"})
+    assert out.columns == ["flag", "name", "n", "amount"]
+    assert dict(out.dtypes) == {"flag": "boolean", "name": "string", "n": "bigint", "amount": "double"}
+    got = sorted(rows(out), key=lambda r: str(r[1]))
+    assert got == sorted(
+        [(True, 'a, "b"\nc', 7, 1.5), (False, None, None, None), (None, "plain", 12, -3.0)], key=lambda r: str(r[1])
+    )
+
+
+def test_read_csv_typed_rejects_unknown_columns(spark, tmp_path):
+    folder = tmp_path / "few"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("a\n1\n")
+    from payscope.sources.storage import read_csv_typed
+
+    with pytest.raises(ValueError):
+        read_csv_typed(spark, str(folder), {"b": "int"})
+
+
+def test_pivot_matrix_counts_shares_and_medians(spark):
+    df = spark.createDataFrame(
+        [(2020, "x", 1.0), (2020, "x", 3.0), (2020, "y", 10.0), (2021, "y", 4.0), (2021, None, 9.0), (2021, "y", 6.0)],
+        "year int, cat string, v double",
+    )
+    share = aggregates.pivot_matrix(df, "year", "cat", share=True)
+    assert share.columns == ["year", "x", "y"]
+    got = {r["year"]: (r["x"], r["y"]) for r in share.collect()}
+    # The null label is in no column and not in its year's total.
+    assert got[2020][0] == pytest.approx(200 / 3) and got[2020][1] == pytest.approx(100 / 3)
+    assert got[2021] == (None, 100.0)
+    med = {r["year"]: (r["x"], r["y"]) for r in aggregates.pivot_matrix(df, "year", "cat", "v", how="median").collect()}
+    assert med == {2020: (2.0, 10.0), 2021: (None, 5.0)}
+    with pytest.raises(ValueError):
+        aggregates.pivot_matrix(df, "year", "cat", max_columns=1)
