@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payscope.functions.columns import median, pct
 from payscope.operators import aggregates, ranking, windows
 from payscope.operators.cleaning import EXPERIENCE_ORDER
 from payscope.plans.inputs import clean_postings
@@ -567,3 +568,53 @@ SELECT * FROM (PIVOT cells ON label USING first(share) GROUP BY work_year)
 CATEGORY_SHARE_BY_YEAR_SQL = _share_by_year_sql("job_category")
 COMPANY_SIZE_SHARE_BY_YEAR_SQL = _share_by_year_sql("company_size")
 EXPERIENCE_SHARE_BY_YEAR_SQL = _share_by_year_sql("experience_level")
+
+
+def country_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the company country with the most postings: overall figures, then one row per year.
+
+    Each row has the postings, median pay and remote percent of its level.
+    The country is a single scalar (most postings, ties to the smaller
+    name); one ``rollup`` over its rows gives both levels in one pass.
+    """
+    df = clean_postings(spark, data_dir)
+    busiest = (
+        df.filter(F.col("company_location").isNotNull())
+        .groupBy("company_location")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc(), F.col("company_location").asc())
+        .limit(1)
+        .select("company_location")
+        .scalar()
+    )
+    mine = df.filter(F.col("company_location") == busiest)
+    agg = mine.rollup("work_year").agg(
+        F.grouping("work_year").alias("_g"),
+        F.count(F.lit(1)).alias("n"),
+        median("salary_in_usd").alias("median_salary"),
+        pct(F.count_if(F.col("work_setting") == "Remote"), F.count(F.lit(1))).alias("remote_pct"),
+    )
+    return agg.filter((F.col("_g") == 1) | F.col("work_year").isNotNull()).select(
+        busiest.alias("company_location"),
+        F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.lit("year")).alias("level"),
+        F.when(F.col("_g") == 0, F.col("work_year")).alias("work_year"),
+        "n",
+        "median_salary",
+        "remote_pct",
+    )
+
+
+COUNTRY_DRILL_DOWN_SQL = CLEAN_POSTINGS_CTE + """
+, b AS (
+  SELECT company_location FROM postings WHERE company_location IS NOT NULL
+  GROUP BY company_location ORDER BY count(*) DESC, company_location ASC LIMIT 1
+), mine AS (SELECT p.* FROM postings p JOIN b USING (company_location))
+SELECT (SELECT company_location FROM b) AS company_location, 'overall' AS level, NULL::INTEGER AS work_year,
+  count(*) AS n, quantile_cont(salary_in_usd, 0.5) AS median_salary,
+  100.0 * count(*) FILTER (WHERE work_setting = 'Remote') / count(*) AS remote_pct
+FROM mine
+UNION ALL
+SELECT (SELECT company_location FROM b), 'year', work_year, count(*), quantile_cont(salary_in_usd, 0.5),
+  100.0 * count(*) FILTER (WHERE work_setting = 'Remote') / count(*)
+FROM mine WHERE work_year IS NOT NULL GROUP BY work_year
+"""
