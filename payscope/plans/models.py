@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -114,15 +115,22 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Five-fold log-scale R squared of the boosted model on training rows, and their mean."""
+    """Five-fold log-scale R squared of the boosted model on training rows, and their mean.
+
+    The training rows are written once; the fold fits are independent, so
+    they are submitted together and Spark runs their jobs side by side.
+    """
     train = ml.fold_column(_regression_rows(split_postings(spark, data_dir)).filter(F.col("split") == "train"), "job_id", folds, SEED)
-    rows = []
-    for k in range(1, folds + 1):
+    train = materialize(train, "cv_rows")
+
+    def score(k: int) -> float:
         model = fit_regressor(train.filter(F.col("fold") != k), "boosted")
-        r2 = ml.r2_by(model.transform(train.filter(F.col("fold") == k)), [], "label", "prediction").first()["r2"]
-        rows.append((k, float(r2), None))
-    scores = np.array([r[1] for r in rows])
-    rows.append((0, float(scores.mean()), float(scores.std())))
+        return float(ml.r2_by(model.transform(train.filter(F.col("fold") == k)), [], "label", "prediction").first()["r2"])
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        scores = list(pool.map(score, range(1, folds + 1)))
+    rows = [(k, r2, None) for k, r2 in zip(range(1, folds + 1), scores)]
+    rows.append((0, float(np.mean(scores)), float(np.std(scores))))
     return spark.createDataFrame(rows, "fold int, r2 double, std double")
 
 
@@ -152,7 +160,9 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: i
         estimatorParamMaps=maps,
         evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2"),
         foldCol="fold",
-        parallelism=8,
+        # Each fit is a long chain of small Spark jobs; submitting every
+        # setting of a fold at once keeps the cluster busy between them.
+        parallelism=len(maps),
         seed=SEED,
     )
     fitted = cv.fit(encoded.withColumn("fold", F.col("fold") - 1))
