@@ -9,7 +9,9 @@ retried task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 
 from payscope.operators.keys import dense_key, running_total
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def seeded_hash(cols: Sequence[Column | str], seed: int) -> Column:
     """A uniform value in [0, 1) from a seeded hash of the given columns."""
@@ -230,3 +235,16 @@ def probabilities(scored: DataFrame, labels: Sequence[str], prob_col: str = "pro
     """Probability columns ``p_0..`` from an MLlib probability vector."""
     arr = vector_to_array(F.col(prob_col))
     return scored.select("*", *[arr[i].alias(f"_p{i}") for i in range(len(labels))])
+
+
+def side_by_side(fn: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """``fn`` applied to each item, each from its own thread, results in item order.
+
+    Independent fits are long chains of small Spark jobs; submitting them
+    together lets the scheduler run one fit's tasks while another waits on
+    its driver-side step.  Each fit is still a distributed Spark job.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import random
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -86,9 +85,9 @@ def salary_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = _regression_rows(split_postings(spark, data_dir))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    out = None
     folder = new_run_folder(spark, "pay_models")
-    for kind in ("linear", "forest", "boosted"):
+
+    def fit_and_score(kind: str) -> DataFrame:
         model = fit_regressor(train, kind)
         model.write().overwrite().save(f"{folder}/{kind}")
         scored = _dollars(model.transform(test))
@@ -96,8 +95,15 @@ def salary_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
             scored.select("job_id", "actual", "predicted", (F.col("actual") - F.col("predicted")).alias("residual")),
             f"{folder}/{kind}_residuals",
         )
-        m = ml.regression_metrics(scored, "actual", "predicted").select(F.lit(kind).alias("model"), "mae", "rmse", "r2")
-        out = m if out is None else out.unionByName(m)
+        return ml.regression_metrics(scored, "actual", "predicted").select(F.lit(kind).alias("model"), "mae", "rmse", "r2")
+
+    return _stack(ml.side_by_side(fit_and_score, ("linear", "forest", "boosted")))
+
+
+def _stack(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -127,8 +133,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
         model = fit_regressor(train.filter(F.col("fold") != k), "boosted")
         return float(ml.r2_by(model.transform(train.filter(F.col("fold") == k)), [], "label", "prediction").first()["r2"])
 
-    with ThreadPoolExecutor(max_workers=folds) as pool:
-        scores = list(pool.map(score, range(1, folds + 1)))
+    scores = ml.side_by_side(score, range(1, folds + 1))
     rows = [(k, r2, None) for k, r2 in zip(range(1, folds + 1), scores)]
     rows.append((0, float(np.mean(scores)), float(np.std(scores))))
     return spark.createDataFrame(rows, "fold int, r2 double, std double")
@@ -259,14 +264,13 @@ def level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     precision, recall, F1 and support on the holdout."""
     rows = _level_rows(spark, data_dir)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    out = None
-    for kind in ("logistic", "forest"):
+    def report(kind: str) -> DataFrame:
         scored = _predicted_level(fit_classifier(train, LEVEL_FEATURES, kind).transform(test))
-        rep = ml.class_report(scored, EXPERIENCE_ORDER).select(
+        return ml.class_report(scored, EXPERIENCE_ORDER).select(
             F.lit(kind).alias("model"), "class", "precision", "recall", "f1", "support"
         )
-        out = rep if out is None else out.unionByName(rep)
-    return out
+
+    return _stack(ml.side_by_side(report, ("logistic", "forest")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,14 +313,14 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy and per-class F1 of the level forest with and without pay."""
     rows = _level_rows(spark, data_dir)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    out = None
-    for variant, with_pay in (("all", True), ("without_salary", False)):
+    def scores(variant_and_pay: tuple[str, bool]) -> DataFrame:
+        variant, with_pay = variant_and_pay
         scored = _predicted_level(fit_classifier(train, LEVEL_FEATURES, "forest", with_pay).transform(test))
         rep = ml.class_report(scored, EXPERIENCE_ORDER)
         acc = ml.summary_scores(rep).select(F.lit(variant).alias("variant"), F.lit("accuracy").alias("class"), F.col("accuracy").alias("f1"))
-        part = rep.select(F.lit(variant).alias("variant"), "class", "f1").unionByName(acc)
-        out = part if out is None else out.unionByName(part)
-    return out
+        return rep.select(F.lit(variant).alias("variant"), "class", "f1").unionByName(acc)
+
+    return _stack(ml.side_by_side(scores, (("all", True), ("without_salary", False))))
 
 
 def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,15 +331,14 @@ def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     arr = F.array(*[F.lit(v) for v in labels])
     rows = split.withColumn("label", (F.array_position(arr, F.col("work_setting")) - 1).cast("double"))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    out = None
-    for kind in ("logistic", "forest"):
+    def scores(kind: str) -> DataFrame:
         scored = fit_classifier(train, SETTING_FEATURES, kind).transform(test)
         scored = scored.withColumn("actual", F.col("work_setting")).withColumn(
             "predicted", F.element_at(arr, F.col("prediction").cast("int") + 1)
         )
-        s = ml.summary_scores(ml.class_report(scored, labels)).select(F.lit(kind).alias("model"), "accuracy", "macro_f1", "weighted_f1")
-        out = s if out is None else out.unionByName(s)
-    return out
+        return ml.summary_scores(ml.class_report(scored, labels)).select(F.lit(kind).alias("model"), "accuracy", "macro_f1", "weighted_f1")
+
+    return _stack(ml.side_by_side(scores, ("logistic", "forest")))
 
 
 # ---------------------------------------------------------------- clusters
@@ -377,11 +380,12 @@ def _silhouette(spark: SparkSession, assigned: DataFrame, k: int, size: int = 50
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks: range = range(3, 9)) -> DataFrame:
     """K-means for k = 3..8: inertia, Euclidean silhouette on a 5000-row sample, best by silhouette."""
     feats = _cluster_features(spark, data_dir)
-    rows = []
-    for k in ks:
+
+    def fit(k: int) -> tuple[int, float, float]:
         model = KMeans(k=k, seed=SEED, maxIter=50, featuresCol="features").fit(feats)
-        assigned = model.transform(feats)
-        rows.append((k, float(model.summary.trainingCost), _silhouette(spark, assigned, k)))
+        return k, float(model.summary.trainingCost), _silhouette(spark, model.transform(feats), k)
+
+    rows = ml.side_by_side(fit, ks)
     scores = [r[2] if not math.isnan(r[2]) else -math.inf for r in rows]
     best = int(np.argmax(scores))
     out = [(k, inertia, sil, i == best) for i, (k, inertia, sil) in enumerate(rows)]
