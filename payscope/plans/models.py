@@ -17,7 +17,6 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,26 +155,29 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: i
     # the training rows and every candidate fit reuses the encoded table.
     encoder = ml.fit_pipeline(ml.one_hot_stages(POSTING_FEATURES, ["work_year"]), train)
     encoded = materialize(encoder.transform(train).select("features", "label", "fold"), "search_rows")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", seed=SEED)
-    maps = []
-    for t, d, r, s in draws:
-        maps.append({gbt.maxIter: t, gbt.maxDepth: d, gbt.stepSize: r, gbt.subsamplingRate: s})
-    cv = CrossValidator(
-        estimator=gbt,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2"),
-        foldCol="fold",
-        # Each fit is a long chain of small Spark jobs; submitting every
-        # setting of a fold at once keeps the cluster busy between them.
-        parallelism=len(maps),
-        seed=SEED,
-    )
-    fitted = cv.fit(encoded.withColumn("fold", F.col("fold") - 1))
+    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
+
+    def booster(setting: tuple[int, int, float, float]) -> GBTRegressor:
+        t, d, r, s = setting
+        return GBTRegressor(
+            featuresCol="features", labelCol="label", seed=SEED, maxIter=t, maxDepth=d, stepSize=r, subsamplingRate=s
+        )
+
+    def fold_r2(job: tuple[int, int]) -> float:
+        i, k = job
+        model = booster(draws[i]).fit(encoded.filter(F.col("fold") != k))
+        return evaluator.evaluate(model.transform(encoded.filter(F.col("fold") == k)))
+
+    # Every (setting, fold) fit is independent: all are submitted at once and
+    # each is an ordinary distributed MLlib fit.
+    jobs = [(i, k) for i in range(len(draws)) for k in range(1, folds + 1)]
+    per_fold = ml.side_by_side(fold_r2, jobs)
+    scores = [float(np.mean(per_fold[i * folds : (i + 1) * folds])) for i in range(len(draws))]
+    best = int(np.argmax(scores))
+    best_model = booster(draws[best]).fit(encoded)
     folder = new_run_folder(spark, "pay_model_search")
     encoder.write().overwrite().save(f"{folder}/encoder")
-    fitted.bestModel.write().overwrite().save(f"{folder}/best")
-    scores = list(fitted.avgMetrics)
-    best = int(np.argmax(scores))
+    best_model.write().overwrite().save(f"{folder}/best")
     rows = [(t, d, float(r), float(s), float(scores[i]), i == best) for i, (t, d, r, s) in enumerate(draws)]
     return spark.createDataFrame(rows, "trees int, depth int, rate double, subsample double, cv_r2 double, best boolean")
 
