@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from payscope.functions.columns import median, parse_years, pct
 from payscope.operators import ml
 from payscope.operators.cleaning import EXPERIENCE_ORDER
+from payscope.operators.concurrent import side_by_side
 from payscope.operators.keys import materialize, running_total
 from payscope.plans.inputs import clean_postings, survey_pay_subset
 from payscope.sources.storage import new_run_folder, write_table
@@ -96,7 +97,7 @@ def salary_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return ml.regression_metrics(scored, "actual", "predicted").select(F.lit(kind).alias("model"), "mae", "rmse", "r2")
 
-    return _stack(ml.side_by_side(fit_and_score, ("linear", "forest", "boosted")))
+    return _stack(side_by_side(fit_and_score, ("linear", "forest", "boosted")))
 
 
 def _stack(parts: list[DataFrame]) -> DataFrame:
@@ -132,7 +133,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
         model = fit_regressor(train.filter(F.col("fold") != k), "boosted")
         return float(ml.r2_by(model.transform(train.filter(F.col("fold") == k)), [], "label", "prediction").first()["r2"])
 
-    scores = ml.side_by_side(score, range(1, folds + 1))
+    scores = side_by_side(score, range(1, folds + 1))
     rows = [(k, r2, None) for k, r2 in zip(range(1, folds + 1), scores)]
     rows.append((0, float(np.mean(scores)), float(np.std(scores))))
     return spark.createDataFrame(rows, "fold int, r2 double, std double")
@@ -171,7 +172,7 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: i
     # Every (setting, fold) fit is independent: all are submitted at once and
     # each is an ordinary distributed MLlib fit.
     jobs = [(i, k) for i in range(len(draws)) for k in range(1, folds + 1)]
-    per_fold = ml.side_by_side(fold_r2, jobs)
+    per_fold = side_by_side(fold_r2, jobs)
     scores = [float(np.mean(per_fold[i * folds : (i + 1) * folds])) for i in range(len(draws))]
     best = int(np.argmax(scores))
     best_model = booster(draws[best]).fit(encoded)
@@ -272,7 +273,7 @@ def level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(kind).alias("model"), "class", "precision", "recall", "f1", "support"
         )
 
-    return _stack(ml.side_by_side(report, ("logistic", "forest")))
+    return _stack(side_by_side(report, ("logistic", "forest")))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +323,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         acc = ml.summary_scores(rep).select(F.lit(variant).alias("variant"), F.lit("accuracy").alias("class"), F.col("accuracy").alias("f1"))
         return rep.select(F.lit(variant).alias("variant"), "class", "f1").unionByName(acc)
 
-    return _stack(ml.side_by_side(scores, (("all", True), ("without_salary", False))))
+    return _stack(side_by_side(scores, (("all", True), ("without_salary", False))))
 
 
 def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,7 +341,7 @@ def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return ml.summary_scores(ml.class_report(scored, labels)).select(F.lit(kind).alias("model"), "accuracy", "macro_f1", "weighted_f1")
 
-    return _stack(ml.side_by_side(scores, ("logistic", "forest")))
+    return _stack(side_by_side(scores, ("logistic", "forest")))
 
 
 # ---------------------------------------------------------------- clusters
@@ -387,7 +388,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks: range = range(3, 9)) ->
         model = KMeans(k=k, seed=SEED, maxIter=50, featuresCol="features").fit(feats)
         return k, float(model.summary.trainingCost), _silhouette(spark, model.transform(feats), k)
 
-    rows = ml.side_by_side(fit, ks)
+    rows = side_by_side(fit, ks)
     scores = [r[2] if not math.isnan(r[2]) else -math.inf for r in rows]
     best = int(np.argmax(scores))
     out = [(k, inertia, sil, i == best) for i, (k, inertia, sil) in enumerate(rows)]

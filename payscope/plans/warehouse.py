@@ -22,6 +22,7 @@ from payscope.functions.columns import median, strip_ws
 from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
 from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
 from payscope.plans.postings import CLEAN_POSTINGS_CTE
+from payscope.operators.concurrent import side_by_side
 from payscope.sources.storage import new_run_folder, read_csv_typed, read_written, write_csv, write_table
 from payscope.sources.tables import read_table, require_columns, REQUIRED_COLUMNS
 
@@ -321,16 +322,24 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str) -> LoadRepor
     }
     for dimension, (name, key, label) in ORDERED_TABLES.items():
         incoming[name] = (_ordered_table(d.ordered, dimension), [label], key)
-    stored: dict[str, DataFrame] = {}
-    for name, (df, natural, key) in incoming.items():
+
+    def upsert(name: str) -> tuple[DataFrame, int]:
+        df, natural, key = incoming[name]
         path = f"{target}/{name}"
         existing = _read_if_present(spark, path)
         before = existing.count() if existing is not None else 0
         new, _ = wh.upsert_dimension(existing, df, natural, key)
         write_table(new, path, mode="append")
-        stored[name] = spark.read.parquet(path)
-        report.tables[name] = path
-        report.inserted[name] = stored[name].count() - before
+        written = spark.read.parquet(path)
+        return written, written.count() - before
+
+    # Each dimension reads and writes only its own folder, so the upserts run
+    # side by side; the facts below need all of them.
+    stored: dict[str, DataFrame] = {}
+    for name, (written, inserted) in zip(incoming, side_by_side(upsert, list(incoming))):
+        stored[name] = written
+        report.tables[name] = f"{target}/{name}"
+        report.inserted[name] = inserted
 
     resolution = raw(spark, data_dir, "country_resolution")
     role_mapping = raw(spark, data_dir, "role_mapping")
@@ -349,15 +358,15 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str) -> LoadRepor
     fc = fact_compensation(spark, data_dir, dims)
     fr = fact_respondents(spark, data_dir, dims)
     bridge = skill_ops.build_bridge(survey, stored["dim_skill"])
-    for name, df in (
+    loads = [
         ("fact_postings", fp.accepted),
         ("fact_compensation", fc.accepted),
         ("fact_respondents", fr),
         ("bridge_respondent_skill", bridge),
-    ):
-        path = f"{target}/{name}"
-        write_table(df, path, mode="overwrite")
-        report.tables[name] = path
+    ]
+    side_by_side(lambda load: write_table(load[1], f"{target}/{load[0]}", mode="overwrite"), loads)
+    for name, _df in loads:
+        report.tables[name] = f"{target}/{name}"
         report.inserted[name] = 0
     report.rejected = [fp.rejected, fc.rejected]
     return report
