@@ -1,10 +1,10 @@
-"""Global positions and dense surrogate keys without a single-task window.
+"""Global positions, dense surrogate keys and running totals without a single-task window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task.  :func:`dense_key` gives the same 1..n numbering the distributed way:
-range-partition on the order, number rows inside each partition, and add the
-running row count of the partitions before it.  Only one count per partition
-is aggregated and broadcast back.
+task.  These operators range-partition the rows on the order instead and
+write them once, each row with the block (partition) it fell in and its place
+there.  Block counts and rows are then both taken from that written table, so
+they always describe the same blocks; only one figure per block is added back.
 """
 
 from __future__ import annotations
@@ -14,87 +14,81 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payscope.sources.storage import materialize
+
+__all__ = ["dense_key", "materialize", "ordered_blocks", "running_total"]
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
-def dense_key(df: DataFrame, order: Sequence[Column | str], key: str, start: int = 1) -> DataFrame:
+def _columns(order: str | Column | Sequence[Column | str]) -> list[Column]:
+    order = [order] if isinstance(order, (str, Column)) else order
+    return [F.col(c) if isinstance(c, str) else c for c in order]
+
+
+def ordered_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` written in ``order``, with ``_block`` (ascending along the order) and ``_at`` (place in the block)."""
+    cols = _columns(order)
+    place = F.monotonically_increasing_id()
+    return materialize(
+        df.repartitionByRange(*cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_block", F.shiftright(place, _LOCAL_BITS))
+        .withColumn("_at", place.bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "ordered_blocks",
+    )
+
+
+def _sum_before(value: str, within: Sequence[str]) -> Column:
+    """Sum of ``value`` over the blocks before this one; few rows, one per block and group."""
+    window = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+
+def dense_key(
+    df: DataFrame, order: Sequence[Column | str], key: str, start: int = 1, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``key`` = start, start+1, ... following ``order`` across the whole table.
 
     ``order`` must be a total order (end it with a unique column) for the
     numbering to be repeatable.  Rows with a hot leading value still spread
     over partitions, because range bounds are drawn over the whole sort key.
+    With ``within``, numbering starts anew in each group of those columns;
+    they must hold few distinct values (shards, buckets, labels), since one
+    offset per block and group is broadcast.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # Range bounds are sampled in a separate pass; checkpointing the input to
-    # the shared checkpoint folder keeps that pass (and a lost task) from
-    # recomputing everything upstream.
-    df = materialize(df)
-    ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: this window is tiny.
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+    within = list(within)
+    rows = ordered_blocks(df, [*within, *_columns(order)])
+    blocks = rows.groupBy(*within, "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    offsets = blocks.select(
+        *[F.col(c).alias(f"_within_{i}") for i, c in enumerate(within)],
+        F.col("_block").alias("_offset_block"),
+        (_sum_before("_n", within) - F.col("_first")).alias("_offset"),
     )
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        key, (F.col("_off") + F.col("_loc") + F.lit(start)).cast("bigint")
+    same = F.col("_block") == F.col("_offset_block")
+    for i, c in enumerate(within):
+        same = same & F.col(c).eqNullSafe(F.col(f"_within_{i}"))
+    return (
+        rows.join(F.broadcast(offsets), same)
+        .withColumn(key, (F.col("_offset") + F.col("_at") + F.lit(start)).cast("bigint"))
+        .select(*df.columns, key)
     )
-    return out.drop("_mid", "_pid", "_loc", "_off")
-
-
-def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared root and continue from it.
-
-    This cuts the lineage: later passes (range sampling, a retried task) read
-    the written rows instead of recomputing everything upstream.
-    """
-    from payscope.sources.storage import new_run_folder
-
-    path = new_run_folder(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def row_ids(df: DataFrame, key: str) -> DataFrame:
-    """A distinct bigint per row, with no shuffle (values are not dense)."""
-    return df.withColumn(key, F.monotonically_increasing_id())
 
 
 def running_total(df: DataFrame, order: str | Sequence[str], weight: str, out: str) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows strictly before each row in ``order``.
 
-    ``order`` (one column or several) must be unique.  The table is
-    range-partitioned on it; each partition computes its own running sum,
-    and the totals of the partitions before it (one row per partition,
-    broadcast) are added.  No single task sees the whole table.
+    ``order`` (one column or several) must be unique.  Each block computes its
+    own running sum, and the totals of the blocks before it (one row per
+    block, broadcast) are added.  No single task sees the whole table.
     """
-    cols = [order] if isinstance(order, str) else list(order)
-    ranged = materialize(df).repartitionByRange(*[F.col(c) for c in cols]).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local",
-        F.coalesce(
-            F.sum(weight).over(
-                Window.partitionBy("_pid").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_t"))
-    # One row per partition: this window is tiny.
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    return local.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + F.col("_local")).drop(
-        "_pid", "_local", "_off"
+    rows = ordered_blocks(df, _columns(order))
+    inside = Window.partitionBy("_block").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_block").agg(F.sum(weight).alias("_total"))
+    offsets = totals.select("_block", _sum_before("_total", []).alias("_offset"))
+    return (
+        rows.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        .join(F.broadcast(offsets), "_block")
+        .withColumn(out, F.col("_offset") + F.col("_inside"))
+        .select(*df.columns, out)
     )

@@ -9,7 +9,6 @@ no such setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,19 +45,26 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the context checkpoints into the shared folder; returns it."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/payscope/{purpose}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and continue from it.
+
+    This cuts the lineage: later passes (range sampling, a retried task, the
+    next iteration) read the written rows instead of recomputing everything
+    upstream.  The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Write a table as Parquet.  ``overwrite`` replaces all rows (truncate and reload)."""
     writer = df.write.mode(mode)
@@ -132,12 +138,3 @@ def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str] | St
     if missing:
         raise ValueError(f"columns {missing} are not in the header of {path}")
     return text.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in text.columns])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
