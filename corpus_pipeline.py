@@ -41,14 +41,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which long passages that occur elsewhere too are kept once."""
-    kept = repeats.without_repeats(docs, keep_first=True)
-    return _with_text(kept, F.when(F.col("text").isNotNull(), F.col("kept.text"))).select(*docs.columns)
+    """Documents without the passages of 200 bytes or more that occur elsewhere too; a character cut in two goes whole."""
+    kept = repeats.without_repeats(docs)
+    whole = F.when(F.col("kept.removed") == 0, F.col("text")).otherwise(repeats.readable(F.col("kept.text")))
+    return _with_text(kept, whole).select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their length bucket, batch and place."""
-    return packing.pack(docs, packing.word_count(), ["doc_id", "text"])
+    return packing.pack(docs, packing.word_count(), ["doc_id"])
 
 
 STAGES = [

@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from payscope.llm.suffixes import shares_prefix, suffix_array
 from payscope.llm.text import attach, batch, known_id, mix, whole_text
@@ -26,8 +26,8 @@ SIZE = 200
 ANCHOR = 50
 #: Bytes of text in one suffix array, and windows' surroundings that share one anchor in one task.
 SHARD, LOT = 2_000_000, 10_000
-#: Texts are read in stretches of this many window starts.
-STRETCH = 1 << 22
+#: Anchors are sought in stretches of this many window starts, which fit a processor's cache.
+STRETCH = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -47,11 +47,16 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def anchors(data: bytes, size: int = SIZE, width: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, and its first and last window start (runs that cover all window starts)."""
-    hashes, firsts, lasts = [], [], []
-    for begin in range(0, len(data) - size + 1, STRETCH):
-        part = np.frombuffer(data, np.uint8, min(STRETCH + size - 1, len(data) - begin), begin).astype(np.uint64) + np.uint64(1)
+def anchors(texts: list[bytes], size: int = SIZE, width: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of ``texts`` in order: number of the text, hash, first and last window start in it.
+
+    Their runs of window starts cover every window of every text once.
+    """
+    ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+    starts = np.r_[0, ends[:-1]].astype(np.int64)
+    joined, found = np.frombuffer(b"".join(texts), np.uint8), []
+    for begin in range(0, len(joined) - size + 1, STRETCH):
+        part = joined[begin : begin + STRETCH + size - 1].astype(np.uint64) + np.uint64(1)
         up, down = _Powers.upto(len(part))
         sums = np.r_[np.uint64(0), np.cumsum(part * up)]
         grams = mix((sums[width:] - sums[:-width]) * down[: len(part) - width + 1])
@@ -63,13 +68,17 @@ def anchors(data: bytes, size: int = SIZE, width: int = ANCHOR) -> tuple[np.ndar
             span *= 2
         rest = size - width + 1 - span
         at = (np.minimum(least[:windows], least[rest : rest + windows]) & np.uint64(0xFFFFFF)).astype(np.int64)
-        new = np.r_[0, np.flatnonzero(at[1:] != at[:-1]) + 1]
-        hashes.append(grams[at[new]].astype(np.int64))
-        firsts.append(new + begin)
-        lasts.append(np.r_[new[1:] - 1, windows - 1] + begin)
-    if not hashes:
-        return (np.empty(0, np.int64),) * 3
-    return np.concatenate(hashes), np.concatenate(firsts), np.concatenate(lasts)
+        # Windows that reach into the next text belong to none.
+        first_text, last_text = np.searchsorted(ends, [begin, begin + windows - 1], side="right")
+        new = at[1:] != at[:-1]
+        borders = starts[first_text + 1 : last_text + 1] - begin
+        new = np.r_[0, np.flatnonzero(new) + 1, borders]
+        new = np.unique(new)
+        text = np.searchsorted(ends, new + begin, side="right")
+        last = np.minimum(np.r_[new[1:] - 1, windows - 1] + begin, ends[text] - size)
+        fits = last >= new + begin
+        found.append([x[fits] for x in (text, grams[at[new]].astype(np.int64), new + begin - starts[text], last - starts[text])])
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4
 
 
 _OUTLINE = pa.schema([("id", pa.int64()), ("bytes", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("anchors", pa.list_(pa.int64()))])
@@ -79,28 +88,27 @@ _SPANS = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64(
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        sizes, hashes, found = [], bytearray(), []
-        for text in rows.column(1).to_pylist():
-            data = text.encode()
-            sizes.append(len(data))
-            hashes += xxhash.xxh3_128_digest(data)
-            found.append(anchors(data)[0])
-        pairs = np.frombuffer(bytes(hashes), np.int64).reshape(-1, 2)
-        yield batch(_OUTLINE, [rows.column(0), sizes, pairs[:, 0], pairs[:, 1], found])
+        for i in range(0, rows.num_rows, 500):
+            some = rows.slice(i, 500)
+            texts = [t.encode() for t in some.column(1).to_pylist()]
+            pairs = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), np.int64).reshape(-1, 2)
+            text, hashes, _, _ = anchors(texts)
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), pa.array(hashes))
+            yield batch(_OUTLINE, [some.column(0), [len(t) for t in texts], pairs[:, 0], pairs[:, 1], lists])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (id, text, [(anchor, lots)]): the text of all windows of each listed anchor."""
     for rows in batches:
         for i in range(0, rows.num_rows, 200):
+            docs, texts, listed = (c.to_pylist() for c in rows.slice(i, 200).columns)
+            texts = [t.encode() for t in texts]
+            lots = [{x["anchor"]: x["lots"] for x in some} for some in listed]
             out = []
-            some = rows.slice(i, 200)
-            for doc, text, listed in zip(*(c.to_pylist() for c in some.columns)):
-                data, lots = text.encode(), {x["anchor"]: x["lots"] for x in listed}
-                for anchor, first, last in zip(*(x.tolist() for x in anchors(data))):
-                    if n := lots.get(anchor):
-                        around = data[first : last + SIZE]
-                        out.append((anchor, xxhash.xxh3_64_intdigest(around) % n, n, doc, first, around))
+            for text, anchor, first, last in zip(*(x.tolist() for x in anchors(texts))):
+                if n := lots[text].get(anchor):
+                    around = texts[text][first : last + SIZE]
+                    out.append((anchor, xxhash.xxh3_64_intdigest(around) % n, n, docs[text], first, around))
             yield batch(_AROUND, zip(*out) if out else [[]] * 6)
 
 
@@ -205,6 +213,12 @@ def _cut(text, spans):
     return b"".join(kept), len(data), removed, runs
 
 
+@F.udf(StringType())
+def readable(data):
+    """Bytes as text, without what isn't a whole character."""
+    return None if data is None else bytes(data).decode("utf-8", "ignore")
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with ``kept``: a struct of the ``text`` (bytes) left without repeats, all its ``bytes``, how many were ``removed``, in how many ``spans``."""
     joined, facts = attach(docs, repeated_spans(docs, id_col, text_col), id_col)

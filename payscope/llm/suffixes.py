@@ -37,14 +37,19 @@ def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray) -> np.n
             for part in np.split(left, np.flatnonzero(first[1:] != first[:-1]) + 1):
                 buckets[text[part[0]]].append(part)
 
+    def sweep(kind: bool, buckets: list[list[np.ndarray]], letter: int) -> None:
+        done = 0
+        while done < len(buckets[letter]):  # grows while a letter repeats
+            fresh = buckets[letter][done:]
+            done = len(buckets[letter])
+            place_before(np.concatenate(fresh), kind, buckets)
+
     for letter in range(letters):
-        for part in larger[letter]:  # grows while a letter repeats
-            place_before(part, False, larger)
+        sweep(False, larger, letter)
         place_before(seeds[letter], False, larger)
     joined = [np.concatenate(parts) if parts else np.empty(0, leftmost.dtype) for parts in larger]
     for letter in reversed(range(letters)):
-        for part in less[letter]:
-            place_before(part, True, less)
+        sweep(True, less, letter)
         place_before(joined[letter][::-1], True, less)
     less[0].append(np.array([len(text) - 1], leftmost.dtype))
     return np.concatenate([x for letter in range(letters) for x in (joined[letter], *(part[::-1] for part in reversed(less[letter])))])
