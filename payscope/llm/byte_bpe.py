@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
@@ -164,15 +165,15 @@ class _Remembered(dict):
         return found
 
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[str, Encoder] = {}
 
 
-def worker_encoder(ranks: Broadcast) -> Encoder:
-    """One encoder for each Python worker and vocabulary, so that later tasks find its states."""
-    if ranks.id not in _encoders:
+def worker_encoder(name: str, ranks: Broadcast) -> Encoder:
+    """One encoder for each Python worker and vocabulary ``name``, so that later tasks find its arcs."""
+    if name not in _encoders:
         _encoders.clear()
-        _encoders[ranks.id] = Encoder(ranks.value)
-    return _encoders[ranks.id]
+        _encoders[name] = Encoder(ranks.value)
+    return _encoders[name]
 
 
 def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> Iterator[str]:
@@ -188,11 +189,11 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> I
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id``, ``tokens``) per row: the token ids of the whole text, none for an empty or null one."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary
+    shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex  # the vocabulary
     schema = pa.schema([("id", pa.int64()), ("tokens", pa.list_(pa.int32()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared)
+        encoder = worker_encoder(name, shared)
         for rows in batches:
             for start in range(0, rows.num_rows, 500):
                 some = rows.slice(start, 500)
