@@ -82,19 +82,19 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
         ids = WordIds()
         for rows in batches:
             found = [np.unique(np.r_[0, features(t, ids)]) for t in rows.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64())), rows.column(1)], ["at", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32())), rows.column(1)], ["at", "y"])
 
     texts = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    examples = texts.repartition(4, "id").select("text", "y").mapInArrow(extract, "at array<long>, y double")
-    examples = materialize(examples, "toxicity_examples").repartition(4)
+    examples = texts.repartition(4, "id").select("text", "y").mapInArrow(extract, "at array<int>, y double")
+    examples = materialize(examples, "toxicity_examples")
     counts = examples.select(F.explode("at").alias("at")).groupBy("at").count().filter(F.col("count") >= MIN_EXAMPLES)
-    at = np.sort(counts.select("at").toPandas()["at"].to_numpy(np.int64))  # 2**BITS at most
+    at = np.sort(counts.select("at").toArrow()["at"].to_numpy().astype(np.int32))  # 2**BITS at most
     z, n = np.zeros(len(at)), np.zeros(len(at))
     for _ in range(epochs if len(at) else 0):
-        moved = examples.mapInArrow(_learn(at, z, n), "at long, z double, n double").groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toPandas()
-        k = np.searchsorted(at, moved["at"])
-        z[k] += moved["z"]
-        n[k] += moved["n"]
+        moved = examples.mapInArrow(_learn(at, z, n), "at int, z double, n double").groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
+        k = np.searchsorted(at, moved["at"].to_numpy())
+        z[k] += moved["z"].to_numpy()
+        n[k] += moved["n"].to_numpy()
     w = weights(z, n)
     return at[w != 0], w[w != 0]
 
