@@ -28,7 +28,7 @@ def _is_missing(df: DataFrame, name: str) -> Column:
 
 
 def null_report(df: DataFrame) -> DataFrame:
-    """Per column: null count and percent (2 dp)."""
+    """Per column: null count and percent (2 dp), worst first."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(_is_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(df.columns)
     ]
@@ -41,7 +41,7 @@ def null_report(df: DataFrame) -> DataFrame:
         )
         for i, c in enumerate(df.columns)
     ]
-    return wide.select(F.inline(F.array(*entries)))
+    return wide.select(F.inline(F.array(*entries))).orderBy(F.desc("null_count"), "column_name")
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _regressor(kind: str):
 
 
 def fit_regressor(train: DataFrame, kind: str):
-    stages = ml.one_hot_stages(POSTING_FEATURES, ["work_year"]) + [_regressor(kind)]
+    stages = ml.one_hot_stages(POSTING_FEATURES, []) + [_regressor(kind)]
     return ml.fit_pipeline(stages, train)
 
 
@@ -154,7 +154,7 @@ def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: i
     train = ml.fold_column(_regression_rows(split_postings(spark, data_dir)).filter(F.col("split") == "train"), "job_id", folds, SEED)
     # The one-hot encoding holds no label information, so it is fitted once on
     # the training rows and every candidate fit reuses the encoded table.
-    encoder = ml.fit_pipeline(ml.one_hot_stages(POSTING_FEATURES, ["work_year"]), train)
+    encoder = ml.fit_pipeline(ml.one_hot_stages(POSTING_FEATURES, []), train)
     encoded = materialize(encoder.transform(train).select("features", "label", "fold"), "search_rows")
     evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
 
