@@ -22,6 +22,8 @@ BITS = 20
 #: Labelled documents to learn from, at most.
 MAX_EXAMPLES = 20_000
 EPOCHS = 6
+#: Tasks that learn side by side, whatever the input.
+TASKS = 4
 #: Examples that a feature needs to count; how much more a toxic example weighs, as they are rare.
 MIN_EXAMPLES, TOXIC_WEIGHT = 5, 3.0
 ALPHA, BETA, L1, L2 = 3.0, 1.0, 8.0, 0.1
@@ -48,8 +50,16 @@ def _dense(at: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's examples have each feature: one row per task."""
+    total = np.zeros(1 << BITS, np.int32)
+    for rows in batches:
+        total += np.bincount(rows.column(0).flatten().to_numpy(), minlength=1 << BITS).astype(np.int32)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["n"])
+
+
 def _learn(at: np.ndarray, z0: np.ndarray, n0: np.ndarray):
-    """One pass over a task's examples from the sums ``z0`` and ``n0`` of features ``at``; returns how far it moved them."""
+    """One pass over a task's examples from the sums ``z0`` and ``n0`` of features ``at``; its one row says how far it moved them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, z, n = _dense(at, np.ones(len(at))) > 0, _dense(at, z0), _dense(at, n0)
@@ -61,12 +71,17 @@ def _learn(at: np.ndarray, z0: np.ndarray, n0: np.ndarray):
                 g = (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - toxic) * (TOXIC_WEIGHT if toxic else 1.0)
                 z[k] += g - (np.sqrt(n[k] + g * g) - np.sqrt(n[k])) / ALPHA * w
                 n[k] += g * g
-        moved = n[at] != n0
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at[moved], (z[at] - z0)[moved], (n[at] - n0)[moved])], ["at", "z", "n"])
+        moved = (z[at] - z0, n[at] - n0)
+        yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float32).tobytes()]) for x in moved], ["z", "n"])
 
     return run
 
 
+def _of_tasks(found: DataFrame, kind: type) -> list[np.ndarray]:
+    """Each column of ``found`` as a matrix: a row of numbers, ``2**BITS`` at most, from each of ``TASKS`` tasks."""
+    return [np.array([np.frombuffer(x, kind) for x in column.to_pylist()]).reshape(len(column), -1) for column in found.toArrow().columns]
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text", max_examples: int = MAX_EXAMPLES, epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray]:
     """Positions and values of the weights that aren't zero; the bias is feature 0.
 
@@ -85,16 +100,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
             yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32())), rows.column(1)], ["at", "y"])
 
     texts = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    examples = texts.repartition(4, "id").select("text", "y").mapInArrow(extract, "at array<int>, y double")
-    examples = materialize(examples, "toxicity_examples")
-    counts = examples.select(F.explode("at").alias("at")).groupBy("at").count().filter(F.col("count") >= MIN_EXAMPLES)
-    at = np.sort(counts.select("at").toArrow()["at"].to_numpy().astype(np.int32))  # 2**BITS at most
+    examples = texts.repartition(TASKS, "id").select("text", "y").mapInArrow(extract, "at array<int>, y double")
+    examples = materialize(examples, "toxicity_examples").coalesce(TASKS)
+    (counts,) = _of_tasks(examples.mapInArrow(_count, "n binary"), np.int32)
+    at = np.flatnonzero(counts.sum(axis=0) >= MIN_EXAMPLES).astype(np.int32)
     z, n = np.zeros(len(at)), np.zeros(len(at))
     for _ in range(epochs if len(at) else 0):
-        moved = examples.mapInArrow(_learn(at, z, n), "at int, z double, n double").groupBy("at").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
-        k = np.searchsorted(at, moved["at"].to_numpy())
-        z[k] += moved["z"].to_numpy()
-        n[k] += moved["n"].to_numpy()
+        dz, dn = _of_tasks(examples.mapInArrow(_learn(at, z, n), "z binary, n binary"), np.float32)
+        met = np.maximum((dn > 0).sum(axis=0), 1)
+        z += dz.sum(axis=0) / met
+        n += dn.sum(axis=0) / met
     w = weights(z, n)
     return at[w != 0], w[w != 0]
 
