@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import line_dedup, near_dedup, packing, repeats, toxicity
-from payscope.llm.text import attach, documents
+from payscope.llm.text import documents, whole_text
 from payscope.sources.storage import materialize
 
 
@@ -24,9 +24,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the model learnt from ``labels`` doesn't find toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    toxic = toxicity.score(docs, model).filter("score >= 0.5").select("id").distinct()
-    joined, facts = attach(docs, toxic.select("id", F.lit(True).alias("toxic")))
-    return joined.filter(F.col(facts).isNull()).select(*docs.columns)
+    return docs.filter(toxicity.scorer(spark, model)(whole_text()) < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

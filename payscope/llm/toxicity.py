@@ -8,14 +8,15 @@ every task as a broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.text import WordIds, batch, known_id, mix, original_id, whole_text
+from payscope.llm.text import WordIds, known_id, mix, whole_text
 from payscope.sources.storage import materialize
 
 BITS = 20
@@ -58,10 +59,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["n"])
 
 
-def _learn(at: np.ndarray, z0: np.ndarray, n0: np.ndarray):
-    """One pass over a task's examples from the sums ``z0`` and ``n0`` of features ``at``; its one row says how far it moved them."""
+def _learn(features: Broadcast, sums: Broadcast):
+    """One pass over a task's examples from the sums ``z`` and ``n`` of the features; its one row says how far it moved them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, (z0, n0) = features.value, sums.value
         used, z, n = _dense(at, np.ones(len(at))) > 0, _dense(at, z0), _dense(at, n0)
         for rows in batches:
             for found, toxic in zip(rows.column(0), rows.column(1).to_pylist()):
@@ -105,33 +107,42 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     (counts,) = _of_tasks(examples.mapInArrow(_count, "n binary"), np.int32)
     at = np.flatnonzero(counts.sum(axis=0) >= MIN_EXAMPLES).astype(np.int32)
     z, n = np.zeros(len(at)), np.zeros(len(at))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(at)  # 2**BITS numbers at most, like the sums
     for _ in range(epochs if len(at) else 0):
-        dz, dn = _of_tasks(examples.mapInArrow(_learn(at, z, n), "z binary, n binary"), np.float32)
+        sums = context.broadcast((z.astype(np.float32), n.astype(np.float32)))
+        dz, dn = _of_tasks(examples.mapInArrow(_learn(shared, sums), "z binary, n binary"), np.float32)
         met = np.maximum((dn > 0).sum(axis=0), 1)
         z += dz.sum(axis=0) / met
         n += dn.sum(axis=0) / met
+        sums.destroy()
+    shared.destroy()
     w = weights(z, n)
     return at[w != 0], w[w != 0]
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(``id``, ``score``) per row: the probability that the whole text is toxic.
+def scorer(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]) -> Callable[[Column], Column]:
+    """A function of a text column: the probability that the whole text is toxic."""
+    shared = spark.sparkContext.broadcast(model)
 
-    A null text scores as an empty one.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("id", pa.int64()), ("score", pa.float64())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         dense = _dense(*shared.value)
         used, ids = dense != 0, WordIds()
-        for rows in batches:
+        for texts in batches:
             scores = []
-            for text in rows.column(1).to_pylist():
+            for text in texts.to_pylist():
                 found = features(text, ids)
                 total = dense[0] + dense[np.setdiff1d(found[used[found]], [0])].sum()
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
-            yield batch(schema, [rows.column(0), scores])
+            yield pa.array(scores, pa.float64())
 
-    scored = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text")).mapInArrow(run, "id long, score double")
-    return scored.select(original_id("id").alias("id"), "score")
+    return probability
+
+
+def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(``id``, ``score``) per row: the probability that the whole text is toxic.
+
+    A null text scores as an empty one.
+    """
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), scorer(docs.sparkSession, model)(whole_text(text_col)).alias("score"))
