@@ -55,7 +55,8 @@ def one_hot_stages(categorical: Sequence[str], numeric: Sequence[str], output: s
     encoded = []
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", dropLast=True, handleInvalid="keep"))
+        # The indexer puts unseen and null values last; the slot that is dropped is theirs.
+        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", dropLast=True))
         encoded.append(f"{c}__vec")
     inputs = encoded + list(numeric)
     if scale:
@@ -79,9 +80,10 @@ def long_one_hot(df: DataFrame, id_col: str, categorical: Sequence[str], train:
         F.col(id_col),
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("v")) for c in categorical])).alias("p"),
     ).select(id_col, "p.*")
-    # The categories are the distinct training values of six columns; the
-    # adaptive planner broadcasts them when their measured size allows.
-    long = values.join(cats, "feature").select(
+    # One row per feature with its list of categories, so that rows stay where
+    # they are instead of meeting in one task per feature.
+    lists = cats.groupBy("feature").agg(F.collect_set("category").alias("categories"))
+    long = values.join(F.broadcast(lists), "feature").withColumn("category", F.explode("categories")).select(
         id_col, "feature", "category", F.when(F.col("v") == F.col("category"), 1.0).otherwise(0.0).alias("value")
     )
     for n in numeric:

@@ -428,11 +428,16 @@ def star_join_postings(fact: DataFrame, dim_date: DataFrame, dim_country: DataFr
 
 def upsert_dimension(existing: DataFrame | None, incoming: DataFrame, natural: Sequence[str], key: str) -> tuple[DataFrame, DataFrame]:
     """New members of ``incoming`` (absent from ``existing`` by natural key), keyed
-    after the largest existing key in incoming key order; returns (new rows, all rows)."""
+    after the largest existing key in incoming key order; returns (new rows, all rows).
+
+    Where the key is itself the natural key (a year), new members keep theirs.
+    """
     if existing is None:
         return incoming, incoming
+    new = incoming.join(existing.select(*natural), list(natural), "left_anti").select(*incoming.columns)
+    if list(natural) == [key]:
+        return new, existing.unionByName(new)
     max_key = existing.select(F.coalesce(F.max(key), F.lit(0)).alias("m")).scalar()
-    new = incoming.join(existing.select(*natural), list(natural), "left_anti")
     new = dense_key(new, [F.col(key)], "_rank")
     new = new.withColumn(key, (max_key + F.col("_rank")).cast("bigint")).drop("_rank").select(*incoming.columns)
     return new, existing.unionByName(new)

@@ -23,7 +23,7 @@ from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
 from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
 from payscope.plans.postings import CLEAN_POSTINGS_CTE
 from payscope.operators.concurrent import side_by_side
-from payscope.sources.storage import new_run_folder, read_csv_typed, read_written, write_csv, write_table
+from payscope.sources.storage import materialize, new_run_folder, read_csv_typed, read_written, write_csv, write_table
 from payscope.sources.tables import read_table, require_columns, REQUIRED_COLUMNS
 
 ORDERED_TABLES = {
@@ -328,8 +328,12 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str) -> LoadRepor
         path = f"{target}/{name}"
         existing = _read_if_present(spark, path)
         before = existing.count() if existing is not None else 0
-        new, _ = wh.upsert_dimension(existing, df, natural, key)
-        write_table(new, path, mode="append")
+        new, merged = wh.upsert_dimension(existing, df, natural, key)
+        if name == "dim_date" and existing is not None:
+            # A new year can take the current-year flag from a stored one.
+            write_table(materialize(wh.build_dim_date(merged.select(F.col("work_year").alias("year"))), name), path)
+        else:
+            write_table(new, path, mode="append")
         written = spark.read.parquet(path)
         return written, written.count() - before
 
@@ -429,7 +433,10 @@ FACT_KEYS = {
         ("employment_type_key", "dim_employment_type", "employment_type_key", False),
         ("education_key", "dim_education_level", "education_key", False),
     ],
-    "bridge_respondent_skill": [("skill_key", "dim_skill", "skill_key", True)],
+    "bridge_respondent_skill": [
+        ("response_id", "fact_respondents", "response_id", True),
+        ("skill_key", "dim_skill", "skill_key", True),
+    ],
 }
 
 DIMENSION_KEYS = {
