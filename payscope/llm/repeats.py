@@ -4,7 +4,8 @@ Every window of ``size`` bytes belongs to one anchor: the run of bytes in it
 with the least hash.  Equal windows have equal anchors, so only text around
 anchors that occur twice can repeat.  That text is brought together by anchor
 in shards of a few megabytes, and a suffix array of each shard shows which of
-its windows are equal.
+its windows are equal.  Text that a task meets again is a repeat from end to
+end, so it is reported where it stands and only its first copy travels.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SIZE = 200
 ANCHOR = 50
 #: Bytes of text in one suffix array, and windows' surroundings that share one anchor in one task.
 SHARD, LOT = 2_000_000, 10_000
+#: Texts that a task remembers before it starts afresh, to tell which it has met.
+REMEMBERED = 200_000
 #: Anchors are sought in stretches of this many window starts, which fit a processor's cache.
 STRETCH = 1 << 16
 
@@ -82,7 +85,9 @@ def anchors(texts: list[bytes], size: int = SIZE, width: int = ANCHOR) -> tuple[
 
 
 _OUTLINE = pa.schema([("id", pa.int64()), ("bytes", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("anchors", pa.list_(pa.int64()))])
-_AROUND = pa.schema([("anchor", pa.int64()), ("lot", pa.int32()), ("lots", pa.int32()), ("id", pa.int64()), ("start", pa.int64()), ("text", pa.binary())])
+_AROUND = pa.schema(
+    [("anchor", pa.int64()), ("lot", pa.int32()), ("lots", pa.int32()), ("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())]
+)
 _SPANS = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64())])
 
 
@@ -98,7 +103,12 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (id, text, [(anchor, lots)]): the text of all windows of each listed anchor."""
+    """From (id, text, [(anchor, lots)]): the text of all windows of each listed anchor.
+
+    Rows without a text are known repeats.  They need no search, so a hash of
+    their place stands for the anchor and spreads them over all tasks.
+    """
+    met: dict[bytes, tuple | None] = {}  # the first place of each text, until that is reported too
     for rows in batches:
         for i in range(0, rows.num_rows, 200):
             docs, texts, listed = (c.to_pylist() for c in rows.slice(i, 200).columns)
@@ -108,8 +118,17 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for text, anchor, first, last in zip(*(x.tolist() for x in anchors(texts))):
                 if n := lots[text].get(anchor):
                     around = texts[text][first : last + SIZE]
-                    out.append((anchor, xxhash.xxh3_64_intdigest(around) % n, n, docs[text], first, around))
-            yield batch(_AROUND, zip(*out) if out else [[]] * 6)
+                    digest, place = xxhash.xxh3_128_digest(around), (docs[text], first, last + SIZE)
+                    if digest in met:
+                        for known in filter(None, (met[digest], place)):
+                            out.append((hash(known), 0, 0, *known, None))
+                        met[digest] = None
+                    else:
+                        if len(met) >= REMEMBERED:
+                            met.clear()
+                        met[digest] = place
+                        out.append((anchor, int.from_bytes(digest[:8]) % n, n, *place, around))
+            yield batch(_AROUND, zip(*out) if out else [[]] * 7)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,32 +156,38 @@ def repeated_windows(texts: list[bytes], size: int = SIZE) -> list[np.ndarray]:
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From surroundings sorted by anchor: spans of repeated windows, and hashes of windows that other lots may hold."""
 
-    def solve(shard: dict[bytes, list]) -> pa.RecordBatch:
+    def solve(shard: dict[bytes, tuple]) -> pa.RecordBatch:
         out = []
-        for text, flags in zip(shard, repeated_windows(list(shard))):
-            places = shard[text]
-            flags = flags | (len(places) > 1)
+        for (text, (doc, start, lots)), flags in zip(shard.items(), repeated_windows(list(shard))):
             for first, last in zip(*(x.tolist() for x in _runs(flags))):
-                out += [(doc, start + first, start + last + SIZE, None, None) for doc, start, _ in places]
-            if places[0][2] > 1:
-                doc, start, _ = places[0]
+                out.append((doc, start + first, start + last + SIZE, None, None))
+            if lots > 1:
                 for at in range(len(flags)):
                     h1, h2 = np.frombuffer(xxhash.xxh3_128_digest(text[at : at + SIZE]), np.int64).tolist()
                     out.append((doc, start + at, start + at + SIZE, h1, h2))
         return batch(_SPANS, zip(*out) if out else [[]] * 5)
 
-    shard: dict[bytes, list] = {}
+    shard: dict[bytes, tuple] = {}
     size, last = 0, None
     for rows in batches:
-        for anchor, lot, lots, doc, start, text in zip(*(c.to_pylist() for c in rows.columns)):
+        known = rows.filter(rows.column(6).is_null())
+        nothing = pa.nulls(known.num_rows, pa.int64())
+        yield batch(_SPANS, [*known.columns[3:6], nothing, nothing])
+        copies = []
+        for anchor, lot, lots, doc, start, end, text in zip(*(c.to_pylist() for c in rows.filter(rows.column(6).is_valid()).columns)):
             if size > SHARD and (anchor, lot) != last:
                 yield solve(shard)
                 shard, size = {}, 0
             last = anchor, lot
-            if text not in shard:
-                shard[text] = []
+            if text in shard:
+                # Copies from other tasks are repeats from end to end, as is the one that stays for the search.
+                first, at, _ = shard[text]
+                copies += [(doc, start, end, None, None), (first, at, at + len(text), None, None)]
+            else:
+                shard[text] = doc, start, lots
                 size += len(text)
-            shard[text].append((doc, start, lots))
+        if copies:
+            yield batch(_SPANS, zip(*copies))
     if shard:
         yield solve(shard)
 
@@ -187,7 +212,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = shared.select("anchor", F.ceil(F.col("n") / LOT).cast("int").alias("lots"))
     suspects = listed.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "lots")).alias("anchors"))
     around = rows.join(suspects, "id").select("id", "text", "anchors").mapInArrow(
-        _surroundings, "anchor long, lot int, lots int, id long, start long, text binary"
+        _surroundings, "anchor long, lot int, lots int, id long, start long, end long, text binary"
     )
     found = around.repartition("anchor", "lot").sortWithinPartitions("anchor", "lot")
     found = materialize(found.mapInArrow(_search, "id long, start long, end long, h1 long, h2 long"), "repeated_spans")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from payscope.llm import exact_dedup, line_dedup, near_dedup, repeats, suffixes
@@ -68,6 +71,20 @@ def test_passages(docs, texts, nothing, monkeypatch):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_a_passage_in_many_documents_is_not_gathered(texts):
+    passage = texts[81][:600]
+    held = [f"{i} {passage} {i}" for i in range(300)]
+    hashes = {int(h) for h in repeats.anchors([passage.encode()])[1]}
+    listed = [[{"anchor": h, "lots": 1} for h in hashes]] * len(held)
+    rows = pa.RecordBatch.from_pydict({"id": range(300), "text": held, "anchors": listed})
+    found = pa.Table.from_batches(repeats._surroundings(iter([rows, rows])))
+    groups = Counter(zip(found["anchor"].to_pylist(), found["lot"].to_pylist()))
+    inner = [h for h in hashes if sum(a == h for a, _ in groups)]
+    assert inner and found.num_rows >= 2 * 300 * (len(inner) - 2)
+    # Text differs only where it reaches into what is around the passage.
+    assert sorted(groups[h, 0] for h in inner)[: len(inner) - 2] == [1] * (len(inner) - 2)
+
+
 def test_suffix_array_matches_sorting():
     rng = np.random.default_rng(5)
     for letters, size in ((1, 40), (2, 300), (5, 500), (200, 500)):
