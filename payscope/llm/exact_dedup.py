@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payscope.llm.text import batch, known_id, original_id, whole_text
+from payscope.llm.text import batch, known_id, original_id, text_key, whole_text
 from payscope.sources.storage import materialize
 
 CHUNK = 1 << 16
@@ -111,7 +111,7 @@ def _clashes(prints: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", moduli=MODULI) -> DataFrame:
-    """Per document: ``id``, ``keep_id`` (of the copy that stays), ``group_size``, ``kept``.
+    """Per document: ``id``, ``row`` (its text's key), ``keep_id`` (of the copy that stays), ``group_size``, ``kept``.
 
     Texts equal without their ASCII white space form a group; of these the row
     with the longest original text stays, then the smallest id.  A null text
@@ -120,7 +120,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     text = whole_text(text_col)
     texts = docs.select(
-        known_id(id_col).alias("id"), F.xxhash64(text).alias("row"), F.char_length(text).cast("long").alias("chars"), normalised(text_col).alias("text")
+        known_id(id_col).alias("id"), text_key(text_col).alias("row"), F.char_length(text).cast("long").alias("chars"), normalised(text_col).alias("text")
     )
     prints = materialize(fingerprints(texts, moduli).withColumn("told", F.lit("")), "fingerprints")
     clashes = _clashes(prints, texts)
@@ -134,6 +134,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = prints.groupBy(*key).agg(F.count("*").alias("group_size"), best)
     return prints.join(groups, key).select(
         original_id("id").alias("id"),
+        "row",
         original_id(F.negative("best.id")).alias("keep_id"),
         "group_size",
         ((F.col("id") == F.negative("best.id")) & (F.col("row") == F.col("best.row"))).alias("kept"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.text import known_id, original_id, whole_text
+from payscope.llm.text import known_id, original_id, text_key, whole_text
 from payscope.operators.keys import dense_key
 from payscope.sources.storage import materialize
 
@@ -64,25 +64,30 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     next document, in descending order of ids; the first follows the last.
     Returns ``id``, ``next_id``, ``chars``, ``edited_sha256``, and the
     fingerprints ``print``, ``edited_print`` and ``next_print``.  A null text is
-    empty; of rows that repeat an id, or lack one, the last text in sort order counts.
+    empty.  Different texts under one id, or without any, are documents apart;
+    rows that repeat both id and text have the same neighbour.
     """
-    ids = docs.groupBy(known_id(id_col).alias("id")).agg(F.max(F.char_length(whole_text(text_col))).alias("chars"))
-    numbered = dense_key(ids, [F.desc("id")], "at")
+    doc = [known_id(id_col).alias("id"), text_key(text_col).alias("row")]
+    ids = docs.groupBy(*doc).agg(F.max(F.char_length(whole_text(text_col))).alias("chars"), F.count("*").cast("int").alias("copies"))
+    numbered = dense_key(ids, [F.desc("id"), F.desc("row")], "at")
     count = max(1, ids.count())
-    wanted = numbered.select((F.col("at") % count + 1).alias("at"), F.col("id").alias("for"), F.floor(F.col("chars") / 2).cast("int").alias("most"))
-    neighbours = materialize(numbered.select("id", "at").join(wanted, "at").drop("at"), "neighbours")
+    wanted = numbered.select(
+        (F.col("at") % count + 1).alias("at"), F.struct("id", "row", "copies").alias("for"), F.floor(F.col("chars") / 2).cast("int").alias("most")
+    )
+    neighbours = materialize(numbered.select("id", "row", "at").join(wanted, "at").drop("at"), "neighbours")
 
-    rows = docs.groupBy(known_id(id_col).alias("id")).agg(F.max(whole_text(text_col)).alias("text"))
-    heads = rows.join(neighbours, "id").select(F.col("for").alias("id"), F.col("id").alias("next_id"), F.col("text").substr(F.lit(1), F.col("most")).alias("head"))
+    rows = docs.groupBy(*doc).agg(F.max(whole_text(text_col)).alias("text"))
+    heads = rows.join(neighbours, ["id", "row"]).select("for.*", F.col("id").alias("next_id"), F.col("row").alias("next_row"), F.col("text").substr(F.lit(1), F.col("most")).alias("head"))
     chars = F.char_length("text")
     half = F.floor(chars / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), chars - half), F.col("head").substr(F.lit(1), half))
-    pairs = rows.join(heads, "id").select("id", "next_id", "text", edited.alias("edited"))
-    versions = pairs.select("id", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = fingerprints(versions, ["id", "version"]).groupBy("id").agg(
+    pairs = rows.join(heads, ["id", "row"]).select("id", "row", "copies", "next_id", "next_row", "text", edited.alias("edited"))
+    versions = pairs.select("id", "row", F.posexplode(F.array("text", "edited")).alias("version", "text"))
+    prints = fingerprints(versions, ["id", "row", "version"]).groupBy("id", "row").agg(
         *[F.first(F.when(F.col("version") == i, F.col("print")), ignorenulls=True).alias(name) for i, name in enumerate(("print", "edited_print"))]
     )
-    facts = pairs.select("id", "next_id", F.char_length("text").cast("long").alias("chars"), F.sha2("edited", 256).alias("edited_sha256"))
-    found = materialize(facts.join(prints, "id", "left"), "fingerprints")
-    following = found.select(F.col("id").alias("next_id"), F.col("print").alias("next_print"))
-    return found.join(following, "next_id").withColumns({"id": original_id("id"), "next_id": original_id("next_id")})
+    facts = pairs.select("id", "row", "copies", "next_id", "next_row", F.char_length("text").cast("long").alias("chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    found = materialize(facts.join(prints, ["id", "row"], "left"), "fingerprints")
+    following = found.select(F.col("id").alias("next_id"), F.col("row").alias("next_row"), F.col("print").alias("next_print"))
+    compared = found.join(following, ["next_id", "next_row"]).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return compared.drop("row", "next_row", "copies").withColumns({"id": original_id("id"), "next_id": original_id("next_id")})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import byte_bpe, exact_dedup, fingerprints, licenses, line_dedup, near_dedup, packing, repeats, sharding, toxicity
-from payscope.llm.text import attach, documents, whole_text
+from payscope.llm.text import attach, documents, text_key, whole_text
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document among texts equal but for white space, and which copy stays."""
     docs = documents(spark, data_dir)
-    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised(), 256).alias("text_sha256"))
-    joined, group = attach(digests, exact_dedup.duplicate_groups(docs))
+    digests = docs.select("doc_id", text_key().alias("row"), F.sha2(exact_dedup.normalised(), 256).alias("text_sha256"))
+    joined, group = attach(digests, exact_dedup.duplicate_groups(docs), F.col("row"))
     return joined.select("doc_id", f"{group}.keep_id", f"{group}.group_size", f"{group}.kept", "text_sha256")
 
 
@@ -53,7 +53,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
-        (F.col("id") == F.col("component")).alias("kept"),
+        "kept",
     )
 
 

@@ -19,29 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from payscope.llm.text import WHITE_SPACE, attach, batch, known_id, whole_text
+from payscope.llm.text import WHITE_SPACE, attach, batch, known_id, text_key, whole_text
 from payscope.sources.storage import materialize
 
-_LINES = pa.schema([("id", pa.int64()), ("line", pa.int32()), ("lines", pa.int32()), ("h1", pa.int64()), ("h2", pa.int64())])
+_LINES = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("line", pa.int32()), ("lines", pa.int32()), ("h1", pa.int64()), ("h2", pa.int64())])
 _MARKED = pa.schema([*_LINES, ("open", pa.bool_()), ("first", pa.bool_())])
-_MARKED_SQL = "id long, line int, lines int, h1 long, h2 long, open boolean, first boolean"
+_MARKED_SQL = "id long, row long, line int, lines int, h1 long, h2 long, open boolean, first boolean"
 
 
 def _hash_lines(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            ids, at, total, hashes = [], [], [], bytearray()
-            for doc, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
+            ids, keys, at, total, hashes = [], [], [], [], bytearray()
+            for doc, row, text in zip(*(c.to_pylist() for c in rows.columns)):
                 lines = text.split("\n")
                 for i, line in enumerate(lines):
                     key = line.strip(WHITE_SPACE)
                     if len(key) >= min_chars:
                         ids.append(doc)
+                        keys.append(row)
                         at.append(i)
                         total.append(len(lines))
                         hashes += xxhash.xxh3_128_digest(key.encode().lower())
             pairs = np.frombuffer(bytes(hashes), np.int64).reshape(-1, 2)
-            yield batch(_LINES, [ids, at, total, pairs[:, 0], pairs[:, 1]])
+            yield batch(_LINES, [ids, keys, at, total, pairs[:, 0], pairs[:, 1]])
 
     return run
 
@@ -54,11 +55,11 @@ def _mark_repeats(min_docs: int):
         for rows in batches:
             if not rows.num_rows:
                 continue
-            doc, _, _, h1, h2 = (c.to_numpy(zero_copy_only=False) for c in rows.columns)
+            doc, row, _, _, h1, h2 = (c.to_numpy(zero_copy_only=False) for c in rows.columns)
             new_run = np.r_[True, (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])]
-            new_doc = new_run | np.r_[True, doc[1:] != doc[:-1]]
-            new_doc[0] = before != (h1[0], h2[0], doc[0])
-            before = (h1[-1], h2[-1], doc[-1])
+            new_doc = new_run | np.r_[True, (doc[1:] != doc[:-1]) | (row[1:] != row[:-1])]
+            new_doc[0] = before != (h1[0], h2[0], doc[0], row[0])
+            before = (h1[-1], h2[-1], doc[-1], row[-1])
             starts = np.flatnonzero(new_run)
             nth_run = np.cumsum(new_run) - 1
             nth_doc = np.cumsum(new_doc)
@@ -79,30 +80,32 @@ def _bitmap(lines, dropped):
 
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document that loses lines: ``id``, ``lines`` (their number) and the ``keep`` bitmap.
+    """Per document that loses lines: ``id``, ``row`` (its text's key), ``lines`` (their number) and the ``keep`` bitmap.
 
     Lines are compared without ASCII white space at their ends and with A-Z
     lower-cased.  One of at least ``min_chars`` characters that at least
     ``min_docs`` documents hold stays only in the one with the largest id
-    (all its occurrences there).  A null text is one empty line; rows without
-    an id, and rows that repeat an id, count as one document.
+    (all its occurrences there).  A null text is one empty line.  Rows that
+    repeat both id and text count once; different texts under one id, or without
+    any, are documents apart.
     """
-    lines = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text")).mapInArrow(
-        _hash_lines(min_chars), "id long, line int, lines int, h1 long, h2 long"
+    lines = docs.select(known_id(id_col).alias("id"), text_key(text_col).alias("row"), whole_text(text_col).alias("text")).mapInArrow(
+        _hash_lines(min_chars), "id long, row long, line int, lines int, h1 long, h2 long"
     )
     marked = materialize(
-        lines.repartitionByRange("h1", "h2", "id")
-        .sortWithinPartitions("h1", "h2", F.desc("id"), "line")
+        lines.repartitionByRange("h1", "h2", "id", "row")
+        .sortWithinPartitions("h1", "h2", F.desc("id"), F.desc("row"), "line")
         .mapInArrow(_mark_repeats(min_docs), _MARKED_SQL),
         "repeated_lines",
     )
     # Runs cut by a batch's edge are settled by their totals, of which few reach min_docs.
     cut = marked.filter("open")
-    common = cut.groupBy("h1", "h2").agg(F.count_if("first").alias("docs"), F.max("id").alias("last")).filter(F.col("docs") >= min_docs)
-    settled = cut.join(common, ["h1", "h2"]).filter(F.col("id") != F.col("last"))
-    dropped = marked.filter("not open").select("id", "line", "lines").unionByName(settled.select("id", "line", "lines"))
-    per_doc = dropped.groupBy("id").agg(F.max("lines").alias("lines"), F.collect_set("line").alias("dropped"))
-    return per_doc.select("id", "lines", _bitmap("lines", "dropped").alias("keep"))
+    doc = F.struct("id", "row")
+    common = cut.groupBy("h1", "h2").agg(F.count_if("first").alias("docs"), F.max(doc).alias("last")).filter(F.col("docs") >= min_docs)
+    settled = cut.join(common, ["h1", "h2"]).filter(doc != F.col("last"))
+    dropped = marked.filter("not open").select("id", "row", "line", "lines").unionByName(settled.select("id", "row", "line", "lines"))
+    per_doc = dropped.groupBy("id", "row").agg(F.max("lines").alias("lines"), F.collect_set("line").alias("dropped"))
+    return per_doc.select("id", "row", "lines", _bitmap("lines", "dropped").alias("keep"))
 
 
 @F.udf(StructType().add("text", StringType()).add("lines", LongType()).add("dropped", LongType()))
@@ -117,5 +120,5 @@ def _kept(text, keep):
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with ``kept``: a struct of its remaining ``text``, its ``lines`` and how many were ``dropped``."""
-    joined, facts = attach(docs, keep_bitmaps(docs, min_chars, min_docs, id_col, text_col), id_col)
+    joined, facts = attach(docs, keep_bitmaps(docs, min_chars, min_docs, id_col, text_col), text_key(text_col), id_col)
     return joined.select(*docs.columns, _kept(F.col(text_col), F.col(facts)["keep"]).alias("kept"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.components import connected_components
-from payscope.llm.text import WordIds, attach, batch, known_id, mix, original_id, shingles, whole_text
+from payscope.llm.text import WordIds, attach, batch, known_id, mix, original_id, shingles, text_key, whole_text
 from payscope.sources.storage import materialize
 
 COORDINATES = 32
@@ -30,7 +30,7 @@ MATCHES = 12
 #: Percent of all shingles of two texts that both must have.
 SIMILAR = 75
 
-_SIGNED = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("signature", pa.list_(pa.int32()))])
+_SIGNED = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("size", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("signature", pa.list_(pa.int32()))])
 _FACTORS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64)).reshape(2, -1, 1) | np.uint64(1)
 
 
@@ -38,7 +38,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids = WordIds()
     for rows in batches:
         out = []
-        for text in rows.column(1).to_pylist():
+        for text in rows.column(2).to_pylist():
             found = shingles(text, ids)
             if len(found):
                 least = np.full((COORDINATES, 1), ~np.uint64(0))
@@ -48,7 +48,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 signature = []
             out.append((len(found), found.sum(dtype=np.uint64).astype(np.int64), mix(found).sum(dtype=np.uint64).astype(np.int64), signature))
-        yield batch(_SIGNED, [rows.column(0), *(zip(*out) if out else [[]] * 4)])
+        yield batch(_SIGNED, [*rows.columns[:2], *(zip(*out) if out else [[]] * 4)])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,20 +99,30 @@ def _prefix_postings(signed: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``id``, ``size`` (distinct shingles) and ``component`` (smallest id reachable over similar pairs).
+    """Per row: ``id``, ``row`` (its text's key), ``size`` (distinct shingles), ``component`` and ``kept``.
+
+    A component is named after the smallest id reachable over similar pairs, and the document of that id is kept.
 
     Words are what ASCII white space separates, with A-Z lower-cased.  A text
     of fewer than five words is one shingle; an empty or null one has none and
-    is a component of its own.  Rows without an id form one document.
+    is a component of its own.  Rows that repeat both id and text count once;
+    different texts under one id, or without any, are documents apart.
     """
-    rows = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text"))
-    all_signed = materialize(rows.mapInArrow(_sign, "id long, size long, h1 long, h2 long, signature array<int>"), "signatures")
+    rows = docs.select(known_id(id_col).alias("id"), text_key(text_col).alias("row"), whole_text(text_col).alias("text"))
+    all_signed = materialize(rows.mapInArrow(_sign, "id long, row long, size long, h1 long, h2 long, signature array<int>"), "signatures")
     same_set = ["size", "h1", "h2"]
-    # Texts with equal sets are one node of the graph, named after their smallest id.
-    sets = all_signed.filter("size > 0").groupBy(*same_set).agg(F.min("id").alias("id"))
-    signed = materialize(all_signed.join(sets, [*same_set, "id"], "left_semi").dropDuplicates(["id"]).select("id", "signature"), "distinct_sets")
+    # Texts with equal sets are one node of the graph.  Nodes are numbered in the order of their first documents,
+    # so the least node of a component holds its smallest id.
+    firsts = all_signed.filter("size > 0").groupBy(*same_set).agg(F.min(F.struct("id", "row")).alias("first")).select(*same_set, "first.*")
+    in_order = firsts.repartitionByRange("id", "row").sortWithinPartitions("id", "row")
+    sets = materialize(in_order.withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
+    first_of_set = [*same_set, "id", "row"]
+    signed = all_signed.join(sets, first_of_set).dropDuplicates(first_of_set).select(F.col("node").alias("id"), "signature")
+    signed = materialize(signed, "signed_sets")
     postings = materialize(_prefix_postings(signed), "postings")
-    texts = materialize(rows.join(postings.select("id").distinct(), "id").dropDuplicates(["id"]), "suspects")
+    suspects = sets.join(postings.select(F.col("id").alias("node")).distinct(), "node").select("id", "row", "node")
+    texts = rows.join(suspects, ["id", "row"]).dropDuplicates(["id", "row"]).select(F.col("node").alias("id"), "text")
+    texts = materialize(texts, "suspects")
 
     # First, each member against the best connected one of its postings.
     hubs = postings.groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("b"))
@@ -133,13 +143,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.unionByName(_confirmed(_agreeing(rest, signed), texts))
     components = connected_components(links)
 
-    named = all_signed.join(sets.withColumnRenamed("id", "_set"), same_set, "left")
-    named = named.join(components.withColumnRenamed("id", "_set"), "_set", "left")
-    return named.select(original_id("id").alias("id"), "size", original_id(F.coalesce("component", "_set", "id")).alias("component"))
+    names = sets.select(F.col("node").alias("component"), F.col("id").alias("_name"))
+    components = components.withColumnRenamed("id", "node").join(names, "component")
+    named = all_signed.join(sets.select(*same_set, "node", F.col("id").alias("_id"), F.col("row").alias("_row")), same_set, "left")
+    named = named.join(components, "node", "left")
+    is_first = (F.coalesce("component", "node") == F.col("node")) & (F.col("id") == F.col("_id")) & (F.col("row") == F.col("_row"))
+    return named.select(
+        original_id("id").alias("id"),
+        "row",
+        "size",
+        original_id(F.coalesce("_name", "_id", "id")).alias("component"),
+        F.coalesce(is_first, F.lit(True)).alias("kept"),
+    )
 
 
 def first_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component of near duplicates: that with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col).groupBy("id").agg(F.min("component").alias("component"))
-    joined, facts = attach(docs, found, id_col)
-    return joined.filter(F.col(facts)["component"].eqNullSafe(F.col(id_col))).select(*docs.columns)
+    """``docs`` with one row of each component of near duplicates: that with the smallest id."""
+    found = near_duplicates(docs, id_col, text_col).filter("kept").groupBy("id", "row").agg(F.count_if(F.col("size") > 0).alias("copies"))
+    found = materialize(found, "first_documents")
+    joined, facts = attach(docs, found, text_key(text_col), id_col, "inner")
+    if found.filter("copies > 1").isEmpty():
+        return joined.select(*docs.columns)
+    # Rows that repeat both id and text were kept together.
+    repeated = F.col(facts)["copies"] > 1
+    return joined.filter(~repeated).unionByName(joined.filter(repeated).dropDuplicates([id_col, text_col])).select(*docs.columns)

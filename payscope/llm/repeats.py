@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from payscope.llm.suffixes import shares_prefix, suffix_array
-from payscope.llm.text import attach, batch, known_id, mix, whole_text
+from payscope.llm.text import attach, batch, known_id, mix, text_key, whole_text
 from payscope.sources.storage import materialize
 
 SIZE = 200
@@ -84,26 +84,27 @@ def anchors(texts: list[bytes], size: int = SIZE, width: int = ANCHOR) -> tuple[
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 4
 
 
-_OUTLINE = pa.schema([("id", pa.int64()), ("bytes", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("anchors", pa.list_(pa.int64()))])
+_DOC = [("id", pa.int64()), ("row", pa.int64())]
+_OUTLINE = pa.schema([*_DOC, ("bytes", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()), ("anchors", pa.list_(pa.int64()))])
 _AROUND = pa.schema(
-    [("anchor", pa.int64()), ("lot", pa.int32()), ("lots", pa.int32()), ("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())]
+    [("anchor", pa.int64()), ("lot", pa.int32()), ("lots", pa.int32()), *_DOC, ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())]
 )
-_SPANS = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64())])
+_SPANS = pa.schema([*_DOC, ("start", pa.int64()), ("end", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64())])
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         for i in range(0, rows.num_rows, 500):
             some = rows.slice(i, 500)
-            texts = [t.encode() for t in some.column(1).to_pylist()]
+            texts = [t.encode() for t in some.column(2).to_pylist()]
             pairs = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), np.int64).reshape(-1, 2)
             text, hashes, _, _ = anchors(texts)
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)), pa.array(hashes))
-            yield batch(_OUTLINE, [some.column(0), [len(t) for t in texts], pairs[:, 0], pairs[:, 1], lists])
+            yield batch(_OUTLINE, [*some.columns[:2], [len(t) for t in texts], pairs[:, 0], pairs[:, 1], lists])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (id, text, [(anchor, lots)]): the text of all windows of each listed anchor.
+    """From (id, row, text, [(anchor, lots)]): the text of all windows of each listed anchor.
 
     Rows without a text are known repeats.  They need no search, so a hash of
     their place stands for the anchor and spreads them over all tasks.
@@ -111,14 +112,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     met: dict[bytes, tuple | None] = {}  # the first place of each text, until that is reported too
     for rows in batches:
         for i in range(0, rows.num_rows, 200):
-            docs, texts, listed = (c.to_pylist() for c in rows.slice(i, 200).columns)
+            docs, keys, texts, listed = (c.to_pylist() for c in rows.slice(i, 200).columns)
             texts = [t.encode() for t in texts]
             lots = [{x["anchor"]: x["lots"] for x in some} for some in listed]
             out = []
             for text, anchor, first, last in zip(*(x.tolist() for x in anchors(texts))):
                 if n := lots[text].get(anchor):
                     around = texts[text][first : last + SIZE]
-                    digest, place = xxhash.xxh3_128_digest(around), (docs[text], first, last + SIZE)
+                    digest, place = xxhash.xxh3_128_digest(around), (docs[text], keys[text], first, last + SIZE)
                     if digest in met:
                         for known in filter(None, (met[digest], place)):
                             out.append((hash(known), 0, 0, *known, None))
@@ -128,7 +129,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                             met.clear()
                         met[digest] = place
                         out.append((anchor, int.from_bytes(digest[:8]) % n, n, *place, around))
-            yield batch(_AROUND, zip(*out) if out else [[]] * 7)
+            yield batch(_AROUND, zip(*out) if out else [[]] * 8)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,33 +159,33 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def solve(shard: dict[bytes, tuple]) -> pa.RecordBatch:
         out = []
-        for (text, (doc, start, lots)), flags in zip(shard.items(), repeated_windows(list(shard))):
+        for (text, (doc, key, start, lots)), flags in zip(shard.items(), repeated_windows(list(shard))):
             for first, last in zip(*(x.tolist() for x in _runs(flags))):
-                out.append((doc, start + first, start + last + SIZE, None, None))
+                out.append((doc, key, start + first, start + last + SIZE, None, None))
             if lots > 1:
                 for at in range(len(flags)):
                     h1, h2 = np.frombuffer(xxhash.xxh3_128_digest(text[at : at + SIZE]), np.int64).tolist()
-                    out.append((doc, start + at, start + at + SIZE, h1, h2))
-        return batch(_SPANS, zip(*out) if out else [[]] * 5)
+                    out.append((doc, key, start + at, start + at + SIZE, h1, h2))
+        return batch(_SPANS, zip(*out) if out else [[]] * 6)
 
     shard: dict[bytes, tuple] = {}
     size, last = 0, None
     for rows in batches:
-        known = rows.filter(rows.column(6).is_null())
+        known = rows.filter(rows.column(7).is_null())
         nothing = pa.nulls(known.num_rows, pa.int64())
-        yield batch(_SPANS, [*known.columns[3:6], nothing, nothing])
+        yield batch(_SPANS, [*known.columns[3:7], nothing, nothing])
         copies = []
-        for anchor, lot, lots, doc, start, end, text in zip(*(c.to_pylist() for c in rows.filter(rows.column(6).is_valid()).columns)):
+        for anchor, lot, lots, doc, key, start, end, text in zip(*(c.to_pylist() for c in rows.filter(rows.column(7).is_valid()).columns)):
             if size > SHARD and (anchor, lot) != last:
                 yield solve(shard)
                 shard, size = {}, 0
             last = anchor, lot
             if text in shard:
                 # Copies from other tasks are repeats from end to end, as is the one that stays for the search.
-                first, at, _ = shard[text]
-                copies += [(doc, start, end, None, None), (first, at, at + len(text), None, None)]
+                *first, at, _ = shard[text]
+                copies += [(doc, key, start, end, None, None), (*first, at, at + len(text), None, None)]
             else:
-                shard[text] = doc, start, lots
+                shard[text] = doc, key, start, lots
                 size += len(text)
         if copies:
             yield batch(_SPANS, zip(*copies))
@@ -193,34 +194,34 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document with a repeat: ``id`` and ``spans``, the (``start``, ``end``) byte ranges that equal windows cover.
+    """Per document with a repeat: ``id``, ``row`` (its text's key) and ``spans``, the (``start``, ``end``) byte ranges that equal windows cover.
 
     Ranges may overlap.  A range counts when each of its bytes lies in a window
     of ``SIZE`` bytes that also starts elsewhere, in the same document or
     another; matches never cross documents.  Null texts are empty.
     """
-    rows = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text"))
-    outline = materialize(rows.mapInArrow(_outline, "id long, bytes long, h1 long, h2 long, anchors array<long>"), "outlines")
+    rows = docs.select(known_id(id_col).alias("id"), text_key(text_col).alias("row"), whole_text(text_col).alias("text"))
+    outline = materialize(rows.mapInArrow(_outline, "id long, row long, bytes long, h1 long, h2 long, anchors array<long>"), "outlines")
     outline = outline.filter(F.col("bytes") >= SIZE)
     # Whole copies are covered from end to end; one of them stands for all in the search.
-    copies = outline.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    copies = outline.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("id", "row")).alias("first"))
     known = outline.join(copies, ["h1", "h2"])
-    whole = known.filter("n > 1").select("id", F.lit(0).cast("long").alias("start"), F.col("bytes").alias("end"))
+    whole = known.filter("n > 1").select("id", "row", F.lit(0).cast("long").alias("start"), F.col("bytes").alias("end"))
 
-    listed = known.filter("id = first").select("id", F.explode("anchors").alias("anchor"))
+    listed = known.filter("id = first.id and row = first.row").select("id", "row", F.explode("anchors").alias("anchor"))
     shared = listed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
     shared = shared.select("anchor", F.ceil(F.col("n") / LOT).cast("int").alias("lots"))
-    suspects = listed.join(shared, "anchor").groupBy("id").agg(F.collect_set(F.struct("anchor", "lots")).alias("anchors"))
-    around = rows.join(suspects, "id").select("id", "text", "anchors").mapInArrow(
-        _surroundings, "anchor long, lot int, lots int, id long, start long, end long, text binary"
+    suspects = listed.join(shared, "anchor").groupBy("id", "row").agg(F.collect_set(F.struct("anchor", "lots")).alias("anchors"))
+    around = rows.join(suspects, ["id", "row"]).select("id", "row", "text", "anchors").mapInArrow(
+        _surroundings, "anchor long, lot int, lots int, id long, row long, start long, end long, text binary"
     )
     found = around.repartition("anchor", "lot").sortWithinPartitions("anchor", "lot")
-    found = materialize(found.mapInArrow(_search, "id long, start long, end long, h1 long, h2 long"), "repeated_spans")
+    found = materialize(found.mapInArrow(_search, "id long, row long, start long, end long, h1 long, h2 long"), "repeated_spans")
     # An anchor too common for one task was searched in lots; equal windows in different lots meet by their hash.
     open_windows = found.filter("h1 is not null")
     across = open_windows.join(open_windows.groupBy("h1", "h2").count().filter("count > 1"), ["h1", "h2"])
-    spans = [x.select("id", "start", "end") for x in (whole, found.filter("h1 is null"), across)]
-    return spans[0].unionByName(spans[1]).unionByName(spans[2]).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = [x.select("id", "row", "start", "end") for x in (whole, found.filter("h1 is null"), across)]
+    return spans[0].unionByName(spans[1]).unionByName(spans[2]).groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 @F.udf(StructType().add("text", BinaryType()).add("bytes", LongType()).add("removed", LongType()).add("spans", LongType()))
@@ -246,5 +247,5 @@ def readable(data):
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document with ``kept``: a struct of the ``text`` (bytes) left without repeats, all its ``bytes``, how many were ``removed``, in how many ``spans``."""
-    joined, facts = attach(docs, repeated_spans(docs, id_col, text_col), id_col)
+    joined, facts = attach(docs, repeated_spans(docs, id_col, text_col), text_key(text_col), id_col)
     return joined.select(*docs.columns, _cut(F.col(text_col), F.col(facts)["spans"]).alias("kept"))

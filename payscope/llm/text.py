@@ -35,8 +35,13 @@ def whole_text(text_col: str = "text") -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
-def attach(docs: DataFrame, facts: DataFrame, id_col: str = "doc_id", how: str = "left") -> tuple[DataFrame, str]:
-    """Join per-document ``facts`` (``id`` plus more, one row per id) to ``docs``.
+def text_key(text_col: str = "text") -> Column:
+    """Tells apart different texts under one id, or without any."""
+    return F.xxhash64(whole_text(text_col))
+
+
+def attach(docs: DataFrame, facts: DataFrame, row: Column, id_col: str = "doc_id", how: str = "left") -> tuple[DataFrame, str]:
+    """Join per-document ``facts`` (``id``, ``row`` and more, one row for each pair) to ``docs``, whose :func:`text_key` is ``row``.
 
     They arrive in one struct column, whose name is returned and clashes with
     no column of ``docs``.
@@ -44,9 +49,10 @@ def attach(docs: DataFrame, facts: DataFrame, id_col: str = "doc_id", how: str =
     name = "_facts"
     while name in docs.columns:
         name += "_"
-    packed = facts.select(known_id("id").alias(f"{name}id"), F.struct(*[c for c in facts.columns if c != "id"]).alias(name))
-    joined = docs.join(packed, known_id(id_col) == F.col(f"{name}id"), how)
-    return joined.drop(f"{name}id"), name
+    packed = F.struct(*[c for c in facts.columns if c not in ("id", "row")]).alias(name)
+    packed = facts.select(known_id("id").alias(f"{name}id"), F.col("row").alias(f"{name}row"), packed)
+    joined = docs.join(packed, (known_id(id_col) == F.col(f"{name}id")) & (row == F.col(f"{name}row")), how)
+    return joined.drop(f"{name}id", f"{name}row"), name
 
 
 class WordIds(dict):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from payscope.llm import exact_dedup, line_dedup, near_dedup, repeats, suffixes
+from payscope.llm import exact_dedup, fingerprints, jobs, line_dedup, near_dedup, repeats, suffixes
 from payscope.llm.components import connected_components
 from tests.llm import brute
 
@@ -47,6 +47,35 @@ def test_null_and_repeated_ids(spark):
     assert near_dedup.near_duplicates(rows).count() == 5
     assert line_dedup.without_repeated_lines(rows).count() == 5
     assert repeats.without_repeats(rows).count() == 5
+    assert fingerprints.compare_with_edits(rows).count() == 5
+
+
+def test_texts_under_one_id_stay_apart(spark, texts, tmp_path):
+    words = texts[81].split(" ")
+    own = [" ".join(words[i : i + 60]) for i in range(0, 1200, 60)]
+    line, passage = "a line that every document of this test has in common", " ".join(words[2000:2070])
+    for ids in ([None] * 8, [1] * 8):
+        # The first text is long, and others under its id lose a line or a passage.
+        lined = ["\n".join(own)] + [f"{line}\n{x}" for x in own[:7]]
+        rows = spark.createDataFrame(list(zip(ids, lined)), "doc_id long, text string")
+        kept = [r.kept.text for r in line_dedup.without_repeated_lines(rows).collect()]
+        assert lined[0] in kept and sorted(x.removeprefix(f"{line}\n") for x in kept) == sorted([lined[0], *own[:7]])
+        assert sum(x.startswith(line) for x in kept) == 1
+
+        cut = [own[0] + own[1], f"{passage}|{own[2]}", f"{own[3]}|{passage}", *own[4:9]]
+        rows = spark.createDataFrame(list(zip(ids, cut)), "doc_id long, text string")
+        kept = {bytes(r.kept.text).decode() for r in repeats.without_repeats(rows).collect()}
+        assert kept == {cut[0], f"|{own[2]}", f"{own[3]}|", *own[4:9]}
+
+        near = [*own[:5], own[0] + " more", own[1], own[1]]
+        rows = spark.createDataFrame(list(zip(ids, near)), "doc_id long, text string")
+        left = [r.text for r in near_dedup.first_of_each(rows).collect()]
+        assert len(left) == 5 and {x.removesuffix(" more") for x in left} == set(own[:5])
+
+        rows.write.parquet(str(tmp_path / f"{ids[0]}" / "documents.parquet"))
+        groups = jobs.exact_duplicates(spark, str(tmp_path / f"{ids[0]}")).collect()
+        assert sorted(r.group_size for r in groups) == [1] * 8
+        assert len(fingerprints.compare_with_edits(rows).collect()) == 8
 
 
 def test_near_duplicates(docs, texts, nothing):
@@ -76,7 +105,7 @@ def test_a_passage_in_many_documents_is_not_gathered(texts):
     held = [f"{i} {passage} {i}" for i in range(300)]
     hashes = {int(h) for h in repeats.anchors([passage.encode()])[1]}
     listed = [[{"anchor": h, "lots": 1} for h in hashes]] * len(held)
-    rows = pa.RecordBatch.from_pydict({"id": range(300), "text": held, "anchors": listed})
+    rows = pa.RecordBatch.from_pydict({"id": range(300), "row": range(300), "text": held, "anchors": listed})
     found = pa.Table.from_batches(repeats._surroundings(iter([rows, rows])))
     groups = Counter(zip(found["anchor"].to_pylist(), found["lot"].to_pylist()))
     inner = [h for h in hashes if sum(a == h for a, _ in groups)]
