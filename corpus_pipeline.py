@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import line_dedup, near_dedup, packing, repeats, toxicity
+from payscope.llm import byte_bpe, line_dedup, near_dedup, packing, repeats, toxicity
 from payscope.llm.text import documents, whole_text
 from payscope.sources.storage import materialize
 
@@ -46,8 +46,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their length bucket, batch and place."""
-    return packing.pack(docs, packing.word_count(), ["doc_id"])
+    """Documents with their tokens, length bucket, batch and place."""
+    tokens = byte_bpe.counter(spark, byte_bpe.read_ranks(spark))
+    counted = materialize(docs.withColumn("_length", tokens(whole_text())), "token_counts")
+    return packing.pack(counted, F.col("_length"), ["doc_id"]).drop("_length")
 
 
 STAGES = [

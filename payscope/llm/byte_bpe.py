@@ -15,15 +15,16 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm.text import batch, known_id, original_id, whole_text
@@ -36,8 +37,13 @@ _MATCH = regex.compile(SPLIT)
 _LOOSE_SPACE = regex.compile(r"\s | \s| $")
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """A rank file (one base64 token and its rank a line), read through Spark from any store."""
+def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
+    """A rank file (one base64 token and its rank a line), read through Spark from any store.
+
+    ``path`` may be left out where the environment variable TOKENIZER_DIR names
+    a folder that holds ``byte_bpe_multi_50k.tiktoken``.
+    """
+    path = path or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     lines = (row[0].split() for row in spark.read.text(path).collect())  # one row per token of the vocabulary
     return {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
 
@@ -139,14 +145,20 @@ class Encoder:
                 self.matches[text] = found
         return found
 
+    def parts(self, text: str) -> Iterator[tuple[int, ...]]:
+        """Token ids of a whole text, word by word."""
+        if _LOOSE_SPACE.search(text):
+            return map(self.words.__getitem__, _MATCH.findall(text))
+        first, *words = text.split(" ")
+        return chain(map(self.words.__getitem__, _MATCH.findall(first)), map(self.words.__getitem__, [" " + w for w in words]))
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text."""
-        if _LOOSE_SPACE.search(text):
-            found = map(self.words.__getitem__, _MATCH.findall(text))
-        else:
-            first, *words = text.split(" ")
-            found = chain(map(self.words.__getitem__, _MATCH.findall(first)), map(self.words.__getitem__, [" " + w for w in words]))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        return np.fromiter(chain.from_iterable(self.parts(text)), np.int32)
+
+    def count(self, text: str) -> int:
+        """How many tokens a whole text has."""
+        return sum(map(len, self.parts(text)))
 
 
 class _Remembered(dict):
@@ -187,6 +199,19 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> I
     yield utf8.decode(b"", final=True)
 
 
+def counter(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
+    """A function of a text column: how many tokens the whole text has."""
+    shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex  # the vocabulary
+
+    @F.arrow_udf("int")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = worker_encoder(name, shared)
+        for texts in batches:
+            yield pa.array(map(encoder.count, texts.to_pylist()), pa.int32())
+
+    return tokens
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id``, ``tokens``) per row: the token ids of the whole text, none for an empty or null one."""
     shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex  # the vocabulary

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import byte_bpe, exact_dedup, fingerprints, licenses, line_dedup, near_dedup, packing, repeats, sharding, toxicity
 from payscope.llm.text import attach, documents, text_key, whole_text
+from payscope.sources.storage import materialize
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,19 +101,16 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length bucket, batch and place of every document, with little padding."""
-    rows = documents(spark, data_dir).select("doc_id", packing.word_count().alias("words"))
-    return packing.pack(rows, F.col("words"), ["doc_id"]).drop("words")
+def packed_batches(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Tokens, length bucket, batch and place of every document, with little padding; see ``byte_bpe.read_ranks`` for ``rank_file``."""
+    tokens = byte_bpe.counter(spark, byte_bpe.read_ranks(spark, rank_file))
+    rows = materialize(documents(spark, data_dir).select("doc_id", tokens(whole_text()).alias("length")), "token_counts")
+    return packing.pack(rows, F.col("length"), ["doc_id"]).drop("length")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Token ids of every document and the text decoded from them, as digests.
-
-    ``rank_file`` may be left out where the environment variable TOKENIZER_DIR
-    names a folder that holds ``byte_bpe_multi_50k.tiktoken``.
-    """
-    ranks = byte_bpe.read_ranks(spark, rank_file or "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    """Token ids of every document and the text decoded from them, as digests; see ``byte_bpe.read_ranks`` for ``rank_file``."""
+    ranks = byte_bpe.read_ranks(spark, rank_file)
     out = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, data_dir), ranks), ranks)
     return out.select(
         F.col("id").alias("doc_id"),

@@ -12,7 +12,8 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from payscope.llm import byte_bpe, fingerprints, licenses, packing, sharding, toxicity
+import corpus_pipeline
+from payscope.llm import byte_bpe, fingerprints, jobs, licenses, packing, sharding, toxicity
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
@@ -111,6 +112,15 @@ def test_encoding_equals_tiktoken(docs, texts, ranks, nothing):
     assert byte_bpe.encode_documents(nothing, ranks).count() == 0
 
 
+def test_batches_are_filled_by_tokens(spark, docs, texts, ranks, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    own = byte_bpe.Encoder(ranks)
+    for packed in (jobs.packed_batches(spark, str(tmp_path)), corpus_pipeline.pack_batches(spark, docs, "")):
+        rows = packed.collect()
+        assert {r.doc_id: r.tokens for r in rows} == {i: len(own.encode(t or "")) for i, t in texts.items()}
+        assert all(r.tokens <= r.padded for r in rows)
+
+
 def test_decoding_holds_back_cut_characters(ranks):
     tokens = {i: t for t, i in ranks.items()}
     ids = [ranks[bytes([b])] for b in "é漢😀".encode()]
