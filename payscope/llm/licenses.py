@@ -46,7 +46,9 @@ UNKNOWN = 0.5
 EXCEPTION = 0.2
 
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_WORD = re.compile(rb"[^ ]+")
+#: What follows the words of a tag.
+_EXPRESSION = re.compile(rb"[ \t]*:([^\r\n]*)")
 _SYMBOL = re.compile(r"[()]|[A-Za-z0-9.+-]+")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
@@ -124,28 +126,35 @@ _FOUND = pa.schema(
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    search = automaton({**BASE_PHRASES, **NOTICES})
+    search = automaton({**BASE_PHRASES, **NOTICES, TAG: ""})
     for rows in batches:
         out = []
         for text in rows.column(1).to_pylist():
-            words = text.encode().translate(_WORDS).split()
+            data = text.encode()
+            spaced = data.translate(_WORDS)
+            words = spaced.split()
             plain = f" {b' '.join(words).decode()} "
-            places, base, labels, scores = [], set(), set(), []
+            places, base, labels, scores, tags = [], set(), set(), [], []
             at, seen = 0, 0
             for end, (phrase, label) in search.iter(plain):
-                labels.add(label)
-                scores.append(freedom(label))
-                if phrase in BASE_PHRASES:
+                if phrase != TAG:
+                    labels.add(label)
+                    scores.append(freedom(label))
+                if phrase in BASE_PHRASES or phrase == TAG:
                     # Matches come by their ends, so a start may lie before the last one's.
                     start = end - len(phrase) - 1
                     seen += plain.count(" ", at, start) - plain.count(" ", start, at)
                     at = start
-                    places.append(seen)
-                    base.add(label)
-            if f" {TAG} " in plain:
-                for names, free in filter(None, map(parse_expression, _EXPRESSION.findall(text))):
-                    labels.update(names)
-                    scores.append(free)
+                    if phrase == TAG:
+                        tags.append(seen + TAG.count(" "))
+                    else:
+                        places.append(seen)
+                        base.add(label)
+            ends = [word.end() for word in _WORD.finditer(spaced)] if tags else []
+            for expression in filter(None, (_EXPRESSION.match(data, ends[last]) for last in tags)):
+                if parsed := parse_expression(expression[1].decode()):
+                    labels.update(parsed[0])
+                    scores.append(parsed[1])
             out.append((len(words), sorted(places), sorted(base), sorted(labels), min(scores, default=UNKNOWN)))
         yield batch(_FOUND, [rows.column(0), *(zip(*out) if out else [[]] * 5)])
 

@@ -55,6 +55,13 @@ def test_licence_notices(docs, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_licence_tags_are_found_whatever_lies_between_their_words(spark):
+    tags = ["// é SPDX-License-Identifier: MIT", "all rights reserved\n# SPDX-License-Identifier : GPL-2.0-only OR ISC\nnext", "SPDX License\nIdentifier:MIT", "the SPDX license identifier is short"]
+    rows = spark.createDataFrame(list(enumerate(tags)), "doc_id long, text string")
+    found = {r["id"]: (r.labels, r.score) for r in licenses.license_notices(rows).collect()}
+    assert found == {0: (["mit"], 1.0), 1: (["gpl-2.0-only", "isc", "reserved"], 0.0), 2: (["mit"], 1.0), 3: ([], 0.5)}
+
+
 def test_fingerprints_follow_generalised_jaccard(docs, texts, nothing):
     rows = fingerprints.compare_with_edits(docs).collect()
     assert len(rows) == len(texts)
