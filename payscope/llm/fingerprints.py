@@ -5,7 +5,8 @@ fingerprint's samples, every word draws two gamma-distributed values and a
 shift from its own hash, and the word with the least resulting value is taken
 together with its weight's step.  Two documents take the same sample with a
 probability equal to their generalised Jaccard similarity: the sum of the
-smaller weights over the sum of the larger ones.
+smaller weights over the sum of the larger ones.  The share of equal samples
+estimates it with a standard error of up to 0.09, and in steps of 0.03.
 """
 
 from __future__ import annotations
