@@ -15,14 +15,17 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +35,9 @@ from payscope.llm.text import batch, known_id, original_id, whole_text
 #: How a text is split before merging; a single space always opens a match, together with what follows it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts up to this length are encoded in one go.
+SHORT = 64
+
 _MATCH = regex.compile(SPLIT)
 #: A space that such a match doesn't open: one beside other white space, or at the end.
 _LOOSE_SPACE = regex.compile(r"\s | \s| $")
@@ -58,8 +64,9 @@ class Encoder:
         self.ranks = ranks
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges: dict[tuple[bytes, int], list[tuple[int, bytes]]] = {}
+        self.shorter: dict[bytes, bytes] = {}
         self.arcs: dict[tuple[bytes, bytes], bool] = {}
-        self.matches: dict[str, tuple[int, ...]] = {}
+        self.endings: dict[tuple[bytes, bytes], tuple[int, ...] | None] = {}
         self.words: dict[str, tuple[int, ...]] = _Remembered(self)
 
     def merge(self, data: bytes, until: int = 1) -> list[bytes]:
@@ -132,19 +139,54 @@ class Encoder:
             still.append(end)
             open_at = still
 
-    def match(self, text: str) -> tuple[int, ...]:
-        """Token ids of one match of the split pattern."""
-        found = self.matches.get(text)
+    def onward(self, before: bytes, rest: bytes) -> tuple[int, ...] | None:
+        """Token ids of ``rest`` after the token ``before``: the one path along the arcs that reaches the end, if there is one.
+
+        Longer tokens are tried first, which is nearly always right, so this
+        takes a few steps for each token where :meth:`transduce` takes some for
+        each byte.  Words share their endings, so short ones are remembered.
+        """
+        found = self.endings.get((before, rest), False)
+        if found is not False:
+            return found
+        end = longest = 1
+        openings, ranks = self.openings, self.ranks
+        while end < len(rest) and rest[:end] in openings:
+            end += 1
+            if rest[:end] in ranks:
+                longest = end
+        token, found = rest[:longest], None
+        while token and found is None:
+            if self.follows(before, token):
+                if len(token) == len(rest):
+                    found = (ranks[token],)
+                elif (after := self.onward(token, rest[len(token) :])) is not None:
+                    found = (ranks[token], *after)
+            token = self.next_shorter(token)
+        if len(rest) <= 8:
+            if len(self.endings) >= self.LIMIT:
+                self.endings.clear()
+            self.endings[before, rest] = found
+        return found
+
+    def next_shorter(self, token: bytes) -> bytes:
+        """The longest token that ``token`` begins with, itself left out; empty if there is none."""
+        found = self.shorter.get(token)
         if found is None:
-            data = text.encode()
-            whole = self.ranks.get(data)
-            found = (whole,) if whole is not None else tuple(self.ranks[t] for t in self.transduce(data))
-            if len(self.matches) >= self.LIMIT:
-                self.matches.clear()
-            if len(text) <= 64:
-                self.matches[text] = found
+            found = token[:-1]
+            while found and found not in self.ranks:
+                found = found[:-1]
+            self.shorter[token] = found
         return found
 
+    def match(self, text: str) -> tuple[int, ...]:
+        """Token ids of one match of the split pattern."""
+        data = text.encode()
+        whole = self.ranks.get(data)
+        if whole is not None:
+            return (whole,)
+        return self.onward(b"", data) if len(data) <= SHORT else tuple(self.ranks[t] for t in self.transduce(data))
+
     def parts(self, text: str) -> Iterator[tuple[int, ...]]:
         """Token ids of a whole text, word by word."""
         if _LOOSE_SPACE.search(text):
@@ -156,23 +198,29 @@ class Encoder:
         """Token ids of a whole text."""
         return np.fromiter(chain.from_iterable(self.parts(text)), np.int32)
 
-    def count(self, text: str) -> int:
-        """How many tokens a whole text has."""
-        return sum(map(len, self.parts(text)))
-
 
 class _Remembered(dict):
-    """Token ids of words, each a run of whole matches; long ones aren't kept."""
+    """Token ids of words, each a run of whole matches; long ones aren't kept.
+
+    There are two generations: a word that is met again moves to the younger
+    one, so only words not met for long are forgotten.
+    """
 
     def __init__(self, encoder: Encoder):
         super().__init__()
         self.encoder = encoder
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        found = tuple(chain.from_iterable(map(self.encoder.match, _MATCH.findall(word))))
-        if len(self) >= Encoder.LIMIT:
+        found = self.older.pop(word, None)
+        if found is None:
+            match = self.encoder.match
+            plain = word.isascii() and word[1:].isalpha() and word[0] == " "
+            found = match(word) if plain else tuple(chain.from_iterable(map(match, _MATCH.findall(word))))
+        if len(self) >= Encoder.LIMIT // 2:
+            self.older = dict(self)
             self.clear()
-        if len(word) <= 64:
+        if len(word) <= SHORT:
             self[word] = found
         return found
 
@@ -199,19 +247,41 @@ def decode(ids: Iterable[int], tokens: dict[int, bytes], block: int = 4096) -> I
     yield utf8.decode(b"", final=True)
 
 
+_counting: dict[str, tiktoken.Encoding] = {}
+
+
 def counter(spark: SparkSession, ranks: dict[bytes, int]) -> Callable[[Column], Column]:
-    """A function of a text column: how many tokens the whole text has."""
+    """A function of a text column: how many tokens the whole text has.
+
+    Where only the number matters, the compiled library counts several times
+    as fast as the transducer, which gives the same tokens.
+    """
     shared, name = spark.sparkContext.broadcast(ranks), uuid.uuid4().hex  # the vocabulary
 
     @F.arrow_udf("int")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(name, shared)
+        if name not in _counting:
+            _counting.clear()
+            _counting[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        encode = _counting[name].encode_ordinary
         for texts in batches:
-            yield pa.array(map(encoder.count, texts.to_pylist()), pa.int32())
+            yield pa.array([len(encode(text.as_py())) for text in texts], pa.int32())
 
     return tokens
 
 
+@contextmanager
+def no_cycles() -> Iterator[None]:
+    """Spares code that keeps many tuples, and makes no cycles, the repeated search for such cycles: a fifth of its time."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(``id``, ``tokens``) per row: the token ids of the whole text, none for an empty or null one."""
     shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex  # the vocabulary
@@ -222,7 +292,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "do
         for rows in batches:
             for start in range(0, rows.num_rows, 500):
                 some = rows.slice(start, 500)
-                found = list(map(encoder.encode, some.column(1).to_pylist()))
+                with no_cycles():
+                    found = list(map(encoder.encode, some.column(1).to_pylist()))
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 yield batch(schema, [some.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))])
 

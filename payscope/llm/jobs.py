@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm import byte_bpe, exact_dedup, fingerprints, licenses, line_dedup, near_dedup, packing, repeats, sharding, toxicity
+from payscope.llm import byte_bpe, exact_dedup, fingerprints, language, licenses, line_dedup, near_dedup, packing, repeats, sharding, toxicity
 from payscope.llm.text import attach, documents, text_key, whole_text
 from payscope.sources.storage import materialize
 
@@ -101,6 +101,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those that state theirs."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.filter(~held_out))
+    found = language.identify(docs, model).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "ambiguous")
+
+
 def packed_batches(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Tokens, length bucket, batch and place of every document, with little padding; see ``byte_bpe.read_ranks`` for ``rank_file``."""
     tokens = byte_bpe.counter(spark, byte_bpe.read_ranks(spark, rank_file))
