@@ -73,6 +73,21 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name`` under the shared root by ``df``, and return what was stored.
+
+    Later runs find it under the same path (:func:`stored_path`), so readers
+    needn't know which run wrote it.
+    """
+    path = stored_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/payscope/tables/{name}"
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     reader = spark.read.schema(schema) if schema is not None else spark.read

@@ -17,6 +17,9 @@ PLAN_MODULES = [
     "payscope.plans.statistics",
     "payscope.plans.warehouse",
     "payscope.plans.quality",
+    "payscope.plans.pay_structure",
+    "payscope.plans.companies",
+    "payscope.plans.mappings",
 ]
 
 
