@@ -4,12 +4,10 @@ The skill dimension and the respondent-skill bridge come from exploding the
 five list columns; demand, baskets and association rules are aggregates over
 the bridge.
 
-Pair counts never expand a basket into its pairs as rows.  Each task turns
-its baskets into a 0/1 matrix over the frequent skills and adds up X'X (a
-co-occurrence matrix) with NumPy, emitting at most one row per skill pair per
-task; Spark then sums those partial counts.  Recommendations score every
-candidate skill with a max-product of a respondent's 0/1 row and the lift
-matrix, inside the same kind of batch step.
+Pair counts never expand a basket into its pairs as rows.  Each task counts the
+pairs of a batch of baskets with NumPy and emits one row per pair it met; Spark
+then sums those partial counts.  Recommendations join people to the best
+partners of each skill they have, only as many as can matter to them.
 """
 
 from __future__ import annotations
@@ -17,13 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from payscope.functions.columns import median, round_half_up, split_items
-from payscope.operators.keys import dense_key, materialize
+from payscope.operators.keys import dense_key
 
 # The five survey list columns and the skill category each one holds.
 SKILL_COLUMNS = [
@@ -34,21 +31,6 @@ SKILL_COLUMNS = [
     ("ToolsTechHaveWorkedWith", "ToolsTech"),
 ]
 
-# Largest number of frequent skills whose lift matrix is shipped to every task
-# (8 bytes per cell); above it recommendations use a distributed join.
-MAX_MATRIX_SKILLS = 4000
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer partitions than the cluster has cores.
-
-    Exploding answer lists multiplies rows; when a small file arrives as one
-    or two splits, a round-robin repartition lets every core take part.  A
-    large table already has at least that many splits and is left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
 
 def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COLUMNS) -> DataFrame:
     """One row per listed item: (id, category order, category, position, skill_name).
@@ -61,7 +43,7 @@ def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COL
             for i, (c, cat) in enumerate(columns)
         ]
     )
-    long = spread(survey.select(F.col(id_col), *[F.col(c) for c, _ in columns])).select(
+    long = survey.select(
         F.col(id_col).alias("response_id"), F.inline(lists)
     )
     return long.select(
@@ -72,9 +54,9 @@ def skill_items(survey: DataFrame, id_col: str = "ResponseId", columns=SKILL_COL
     )
 
 
-# Item positions inside one answer stay below this bound, so (respondent id,
-# position) packs exactly into one decimal: id * bound + position.
-_POSITION_BOUND = 1_000_000
+# Positions in an array are below this bound, so (respondent id, position)
+# packs exactly into one decimal: id * bound + position.
+_POSITION_BOUND = 1 << 31
 
 
 def build_skill_dimension(survey: DataFrame, columns=SKILL_COLUMNS) -> DataFrame:
@@ -106,7 +88,7 @@ def build_bridge(survey: DataFrame, dim_skill: DataFrame, columns=SKILL_COLUMNS)
             for c, cat in columns
         ]
     )
-    long = spread(survey.select("ResponseId", *[F.col(c) for c, _ in columns])).select(
+    long = survey.select(
         F.col("ResponseId").alias("response_id"), F.inline(lists)
     )
     items = long.select("response_id", "skill_category", F.explode("items").alias("skill_name"))
@@ -181,63 +163,38 @@ def breadth_bands(df: DataFrame, list_col: str, value: str) -> DataFrame:
     return df.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n"), median(value).alias("median_pay"))
 
 
-_PAIR_SCHEMA = StructType(
-    [StructField("skill_a", LongType()), StructField("skill_b", LongType()), StructField("c", LongType())]
-)
-
-
-def _cooccurrence_batches(keys: np.ndarray, dense_limit: int = 2048):
-    """A mapInPandas step: partial co-occurrence counts of baskets over ``keys``."""
-    index = {int(k): i for i, k in enumerate(keys)}
-    f = len(keys)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = np.zeros((f, f), dtype=np.int64) if f <= dense_limit else None
-        for batch in batches:
-            if batch.empty:
-                continue
-            x = np.zeros((len(batch), f), dtype=np.float32)
-            for r, basket in enumerate(batch["skills"]):
-                cols = [index[int(s)] for s in basket]
-                x[r, cols] = 1.0
-            if acc is not None:
-                acc += (x.T @ x).astype(np.int64)
-            else:
-                yield _upper_pairs((x.T @ x).astype(np.int64), keys)
-        if acc is not None:
-            yield _upper_pairs(acc, keys)
-
-    return run
-
-
-def _upper_pairs(counts: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
-    ia, ib = np.nonzero(np.triu(counts, 1))
-    a, b = keys[ia], keys[ib]
-    lo, hi = np.minimum(a, b), np.maximum(a, b)
-    return pd.DataFrame({"skill_a": lo.astype(np.int64), "skill_b": hi.astype(np.int64), "c": counts[ia, ib].astype(np.int64)})
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many baskets (sorted, without repeats) of each batch hold each pair of items."""
+    for rows in batches:
+        baskets = rows.column(0)
+        items, places = np.unique(baskets.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+        sizes = baskets.value_lengths().to_numpy(zero_copy_only=False)
+        starts = np.cumsum(sizes) - sizes
+        found = []
+        for size in np.unique(sizes[sizes > 1]):
+            same = places[starts[sizes == size][:, None] + np.arange(size)]
+            for i in range(size - 1):
+                found.append(np.unique(same[:, i, None] * len(items) + same[:, i + 1 :], return_counts=True))
+        if found:
+            codes, where = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([n for _, n in found])).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (items[codes // len(items)], items[codes % len(items)], counts)], ["skill_a", "skill_b", "c"])
 
 
 def association_rules(bridge: DataFrame, min_support: int = 500) -> DataFrame:
     """Co-occurrence, support, both confidences and lift for every pair of frequent
     skills seen together (skill_a the lower key).  N counts all bridge respondents."""
-    spark = bridge.sparkSession
     total = bridge.select(F.count_distinct("response_id").alias("n")).scalar()
     # Bridge pairs are distinct, so a skill's respondents are its row count.
     counts = bridge.groupBy("skill_key").agg(F.count(F.lit(1)).alias("n_s"))
     frequent = counts.filter(F.col("n_s") >= min_support)
-    # The frequent skills are a subset of the skill vocabulary.
-    keys = np.array(sorted(r[0] for r in frequent.select("skill_key").collect()), dtype=np.int64)
-    if len(keys) < 2:
-        empty = spark.createDataFrame([], _PAIR_SCHEMA)
-        pairs = empty
-    else:
-        baskets = (
-            bridge.join(frequent.select("skill_key"), "skill_key", "left_semi")
-            .groupBy("response_id")
-            .agg(F.collect_set("skill_key").alias("skills"))
-        )
-        partial = baskets.mapInPandas(_cooccurrence_batches(keys), _PAIR_SCHEMA)
-        pairs = partial.groupBy("skill_a", "skill_b").agg(F.sum("c").alias("c"))
+    baskets = (
+        bridge.join(frequent.select("skill_key"), "skill_key", "left_semi")
+        .groupBy("response_id")
+        .agg(F.sort_array(F.collect_set(F.col("skill_key").cast("bigint"))).alias("skills"))
+    )
+    partial = baskets.select("skills").mapInArrow(_count_pairs, "skill_a bigint, skill_b bigint, c bigint")
+    pairs = partial.groupBy("skill_a", "skill_b").agg(F.sum("c").alias("c"))
     na = counts.select(F.col("skill_key").alias("skill_a"), F.col("n_s").alias("n_a"))
     nb = counts.select(F.col("skill_key").alias("skill_b"), F.col("n_s").alias("n_b"))
     rules = pairs.join(na, "skill_a").join(nb, "skill_b")
@@ -254,16 +211,11 @@ def association_rules(bridge: DataFrame, min_support: int = 500) -> DataFrame:
     )
 
 
-def top_rules(rules: DataFrame, top_n: int = 40) -> DataFrame:
-    """The ``top_n`` rules with the highest lift, ties by (skill_a, skill_b)."""
-    return rules.orderBy(F.col("lift").desc(), "skill_a", "skill_b").limit(top_n)
-
-
 def mirrored_rules(rules: DataFrame, min_count: int = 300) -> DataFrame:
-    """Rules with enough co-occurrence, read both ways: (skill, partner, lift)."""
+    """Rules with enough co-occurrence, read both ways: (skill, partner, lift, co_occurrence_count)."""
     strong = rules.filter(F.col("co_occurrence_count") >= min_count)
-    fwd = strong.select(F.col("skill_a").alias("skill"), F.col("skill_b").alias("partner"), "lift")
-    back = strong.select(F.col("skill_b").alias("skill"), F.col("skill_a").alias("partner"), "lift")
+    fwd = strong.select(F.col("skill_a").alias("skill"), F.col("skill_b").alias("partner"), "lift", "co_occurrence_count")
+    back = strong.select(F.col("skill_b").alias("skill"), F.col("skill_a").alias("partner"), "lift", "co_occurrence_count")
     return fwd.unionByName(back)
 
 
@@ -277,96 +229,62 @@ def related_skills(rules: DataFrame, top_n: int = 5, min_count: int = 300) -> Da
     )
 
 
-_REC_SCHEMA = StructType(
-    [
-        StructField("response_id", LongType()),
-        StructField("rank", IntegerType()),
-        StructField("skill_key", LongType()),
-        StructField("lift", DoubleType()),
-    ]
-)
-
-
-def _recommend_batches(keys: np.ndarray, lift: np.ndarray, top_n: int):
-    """A mapInPandas step: each respondent's best-lift unknown skills.
-
-    For a batch of baskets as a 0/1 matrix X over the rule skills, the score
-    of candidate b is max over known a of lift[a, b]; known skills are masked
-    out.  ``keys`` is sorted, so a stable sort on the score breaks ties
-    towards the smaller key.
-    """
-    index = {int(k): i for i, k in enumerate(keys)}
-    f = len(keys)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
-            x = np.zeros((len(batch), f), dtype=bool)
-            for r, basket in enumerate(batch["skills"]):
-                cols = [index[int(s)] for s in basket if int(s) in index]
-                x[r, cols] = True
-            score = np.full((len(batch), f), -np.inf)
-            for a in range(f):
-                rows = x[:, a]
-                if rows.any():
-                    score[rows] = np.maximum(score[rows], lift[a][None, :])
-            score[x] = -np.inf
-            order = np.argsort(-score, axis=1, kind="stable")[:, :top_n]
-            best = np.take_along_axis(score, order, axis=1)
-            keep = np.isfinite(best)
-            rid = np.repeat(batch["response_id"].to_numpy(dtype=np.int64), order.shape[1]).reshape(order.shape)
-            rank = np.tile(np.arange(1, order.shape[1] + 1, dtype=np.int32), (len(batch), 1))
-            yield pd.DataFrame(
-                {
-                    "response_id": rid[keep],
-                    "rank": rank[keep],
-                    "skill_key": keys[order][keep].astype(np.int64),
-                    "lift": best[keep],
-                }
-            )
-
-    return run
-
-
 def recommend_skills(bridge: DataFrame, rules: DataFrame, top_n: int = 5, min_count: int = 300) -> DataFrame:
     """For every respondent: up to ``top_n`` skills they lack, scored by the best
-    lift from any skill they have; ties to the smaller skill key."""
-    # The rules hold at most one row per ordered pair of frequent skills;
-    # written once, they are counted and read without recomputation.
-    both = materialize(mirrored_rules(rules, min_count))
-    n_rules = both.count()
-    if n_rules == 0:
-        return bridge.sparkSession.createDataFrame([], _REC_SCHEMA)
+    lift from any skill they have; ties to the smaller skill key.
+
+    Of each skill's partners, someone with k skills needs only the best
+    ``k + top_n``: they have at most k of those, so ``top_n`` are left that all
+    go before the others.
+    """
+    order = [F.col("lift").desc(), F.col("partner").asc()]
+    both = mirrored_rules(rules, min_count).select("skill", "partner", "lift", F.row_number().over(Window.partitionBy("skill").orderBy(*order)).alias("_place"))
     baskets = bridge.groupBy("response_id").agg(F.collect_set("skill_key").alias("skills"))
-    if n_rules <= MAX_MATRIX_SKILLS * MAX_MATRIX_SKILLS:
-        triples = both.collect()
-        keys = np.array(sorted({r[0] for r in triples}), dtype=np.int64)
-        if len(keys) <= MAX_MATRIX_SKILLS:
-            index = {int(k): i for i, k in enumerate(keys)}
-            lift = np.full((len(keys), len(keys)), -np.inf)
-            for s, p, v in triples:
-                lift[index[s], index[p]] = v
-            return baskets.mapInPandas(_recommend_batches(keys, lift, top_n), _REC_SCHEMA)
-    return _recommend_by_join(bridge, both, top_n)
-
-
-def _recommend_by_join(bridge: DataFrame, both: DataFrame, top_n: int) -> DataFrame:
-    """The same recommendations as joins and a window, for very large skill sets."""
-    cand = bridge.select("response_id", F.col("skill_key").alias("skill")).join(both, "skill")
+    asked = baskets.select("response_id", F.size("skills").alias("_known"), F.explode("skills").alias("skill"))
+    cand = asked.join(both, (asked["skill"] == both["skill"]) & (F.col("_place") <= F.col("_known") + top_n))
     cand = cand.groupBy("response_id", "partner").agg(F.max("lift").alias("lift"))
     known = bridge.select("response_id", F.col("skill_key").alias("partner"))
     cand = cand.join(known, ["response_id", "partner"], "left_anti")
-    w = Window.partitionBy("response_id").orderBy(F.col("lift").desc(), F.col("partner").asc())
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_n)
+    ranked = cand.withColumn("rank", F.row_number().over(Window.partitionBy("response_id").orderBy(*order))).filter(F.col("rank") <= top_n)
     return ranked.select("response_id", F.col("rank").cast("int"), F.col("partner").alias("skill_key"), "lift")
 
 
-def skill_name_pairs(rules: DataFrame, dim_skill: DataFrame) -> DataFrame:
-    """Rules with skill names attached, for reports."""
-    a = dim_skill.select(F.col("skill_key").alias("skill_a"), F.col("skill_name").alias("name_a"))
-    b = dim_skill.select(F.col("skill_key").alias("skill_b"), F.col("skill_name").alias("name_b"))
-    return rules.join(a, "skill_a").join(b, "skill_b")
+def recommend_for_lists(lists: DataFrame, rules: DataFrame, dim_skill: DataFrame, top_n: int = 5, min_count: int = 300) -> DataFrame:
+    """Up to ``top_n`` further skills for each list of skill names in ``lists`` (``list_id``, ``skills``).
+
+    A name stands for every skill of exactly that name, in any category; an
+    unknown one is ignored.  A recommended name counts once, with its largest
+    lift and that rule's count (the larger one if lifts tie).
+    """
+    known = lists.select("list_id", F.explode("skills").alias("_name")).filter("_name is not null").distinct()
+    names = dim_skill.select("skill_key", F.col("skill_name").alias("_name"))
+    both = mirrored_rules(rules, min_count)
+    cand = known.join(names, "_name").join(both, F.col("skill_key") == F.col("skill")).select("list_id", "partner", "lift", "co_occurrence_count")
+    cand = cand.join(names, F.col("partner") == F.col("skill_key")).join(known, ["list_id", "_name"], "left_anti")
+    best = cand.groupBy("list_id", "_name").agg(F.max(F.struct("lift", "co_occurrence_count")).alias("_best"))
+    order = Window.partitionBy("list_id").orderBy(F.desc("_best.lift"), "_name")
+    ranked = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top_n)
+    return ranked.select("list_id", F.col("rank").cast("int"), F.col("_name").alias("recommended_skill"), "_best.*")
+
+
+def role_profile(bridge: DataFrame, dim_skill: DataFrame, roles: DataFrame, pay: DataFrame) -> DataFrame:
+    """How much more often each role has each skill than everybody, and what those who have it earn.
+
+    ``roles`` (``response_id``, ``dev_type``) and ``pay`` (``response_id``,
+    ``pay``) hold one row per respondent at most.  Everybody means the
+    respondents with both a role and a skill.
+    """
+    people = roles.filter("dev_type is not null").join(bridge.select("response_id"), "response_id", "left_semi")
+    role_sizes = people.groupBy("dev_type").agg(F.count(F.lit(1)).alias("role_n"))
+    total = role_sizes.select(F.sum("role_n")).scalar()
+    held = bridge.select("response_id", "skill_key").distinct().join(people, "response_id").join(pay, "response_id", "left")
+    per = held.groupBy("dev_type", "skill_key").agg(F.count(F.lit(1)).alias("n"), F.count("pay").alias("paid_n"), median("pay").alias("median_pay"))
+    overall = per.groupBy("skill_key").agg((F.lit(100.0) * F.sum("n") / total).alias("pct_overall"))
+    share = F.lit(100.0) * F.col("n") / F.col("role_n")
+    return per.join(role_sizes, "dev_type").join(overall, "skill_key").join(dim_skill, "skill_key").select(
+        "dev_type", "skill_key", "skill_name", "skill_category", "role_n", "n",
+        share.alias("pct_in_role"), "pct_overall", (share / F.col("pct_overall")).alias("ratio"), "paid_n", "median_pay",
+    )
 
 
 def upsert_members(existing: DataFrame, incoming: DataFrame, ident: Sequence[str], key: str, order: str) -> DataFrame:

@@ -206,8 +206,8 @@ def all_rules(spark: SparkSession, data_dir: str, min_support: int = 500) -> Dat
 
 
 def skill_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40 highest-lift rules among pairs of skills with 500+ respondents each."""
-    return skills.top_rules(all_rules(spark, data_dir), 40)
+    """Association measures for every pair of skills with 500+ respondents each that anyone has together."""
+    return all_rules(spark, data_dir)
 
 
 RULES_CTE = SKILL_DIMENSION_CTE + """
@@ -232,7 +232,7 @@ both_ways AS (
 """
 
 SKILL_ASSOCIATION_RULES_SQL = RULES_CTE + """
-SELECT * FROM rules ORDER BY lift DESC, skill_a, skill_b LIMIT 40
+SELECT * FROM rules
 """
 
 
@@ -267,6 +267,36 @@ SELECT response_id, CAST(rk AS INTEGER) AS rank, partner AS skill_key, lift FROM
 """
 
 
+def role_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills mark out each developer role, and what the people who have them earn."""
+    dim, bridge = _dimension_and_bridge(spark, data_dir)
+    roles = raw(spark, data_dir, "survey_responses").select(F.col("ResponseId").alias("response_id"), F.col("DevType").alias("dev_type"))
+    pay = survey_pay_subset(spark, data_dir).select(F.col("ResponseId").alias("response_id"), F.col("ConvertedCompYearly").alias("pay"))
+    return skills.role_profile(bridge, dim, roles, pay)
+
+
+ROLE_SKILL_PROFILE_SQL = SKILL_DIMENSION_CTE + """
+, people AS (
+  SELECT ResponseId AS response_id, DevType AS dev_type, CASE WHEN Country IS NOT NULL THEN ConvertedCompYearly END AS pay
+  FROM survey_responses WHERE DevType IS NOT NULL AND ResponseId IN (SELECT response_id FROM bridge)
+), sizes AS (SELECT dev_type, count(*) AS role_n FROM people GROUP BY 1),
+overall AS (
+  SELECT skill_key, 100.0 * count(*) / (SELECT count(*) FROM people) AS pct_overall FROM bridge JOIN people USING (response_id) GROUP BY 1
+)
+SELECT dev_type, skill_key, skill_name, skill_category, any_value(role_n) AS role_n, count(*) AS n,
+  100.0 * count(*) / any_value(role_n) AS pct_in_role, any_value(pct_overall) AS pct_overall,
+  100.0 * count(*) / any_value(role_n) / any_value(pct_overall) AS ratio, count(pay) AS paid_n, quantile_cont(pay, 0.5) AS median_pay
+FROM bridge JOIN people USING (response_id) JOIN sizes USING (dev_type) JOIN overall USING (skill_key) JOIN dim USING (skill_key)
+GROUP BY dev_type, skill_key, skill_name, skill_category
+"""
+
+
+def recommend_for_lists(spark: SparkSession, data_dir: str, lists: DataFrame) -> DataFrame:
+    """Up to five further skills for each list of known skills (``list_id``, ``skills``), from rules with 300+ co-occurrences."""
+    dim, bridge = _dimension_and_bridge(spark, data_dir)
+    return skills.recommend_for_lists(lists, skills.association_rules(bridge, 500), dim, 5, 300)
+
+
 def key_set_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the survey's respondents and the bridge's respondents are the same ids."""
     _, bridge = _dimension_and_bridge(spark, data_dir)
