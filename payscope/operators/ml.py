@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payscope.operators.quantiles import exact_quantiles
 from payscope.operators.keys import dense_key, running_total
 
 
@@ -103,9 +104,10 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
         F.avg(F.abs(r)).alias("mae"),
         F.sqrt(F.avg(r * r)).alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.sum(r * r), F.count(F.lit(1)) * F.var_pop(y))).alias("r2"),
-        F.percentile(r, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
     )
-    return out.select("n", "mae", "rmse", "r2", F.col("_q")[0].alias("residual_p25"), F.col("_q")[1].alias("residual_p75"))
+    # Residuals hardly repeat, so their quartiles are read at their places in sorted order.
+    quartiles = exact_quantiles(scored, r, {"residual_p25": 0.25, "residual_p75": 0.75})
+    return out.join(quartiles, F.lit(True), "left")  # one row each
 
 
 def r2_by(scored: DataFrame, by: Sequence[str], label: str, prediction: str) -> DataFrame:

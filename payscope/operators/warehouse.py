@@ -209,7 +209,7 @@ def build_dim_company(reports: DataFrame) -> DataFrame:
 
 @dataclass
 class FactResult:
-    """Accepted fact rows and the count of rejected rows per key column."""
+    """Accepted fact rows, and the count of rejected rows per key column and for any of them (``any``)."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -242,11 +242,11 @@ def resolve_keys(
     for k in required:
         ok = ok & F.col(k).isNotNull()
     accepted = out.filter(ok)
-    counts = out.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in required]) if required else None
+    counts = out.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in required], F.count_if(~ok).alias("any")) if required else None
     if counts is None:
         rejected = df.sparkSession.createDataFrame([], "table_name string, column_name string, rejected bigint")
     else:
-        entries = [F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("column_name"), F.col(k).alias("rejected")) for k in required]
+        entries = [F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("column_name"), F.col(k).alias("rejected")) for k in (*required, "any")]
         rejected = counts.select(F.inline(F.array(*entries)))
     return FactResult(accepted, rejected)
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.functions.columns import median, parse_years, pct
-from payscope.operators import ml
+from payscope.operators import boosting, ml
 from payscope.operators.cleaning import EXPERIENCE_ORDER
 from payscope.operators.concurrent import side_by_side
 from payscope.operators.keys import materialize, running_total
 from payscope.plans.inputs import clean_postings, survey_pay_subset
-from payscope.sources.storage import new_run_folder, write_table
+from payscope.sources.storage import new_run_folder, store, write_table
 
 # The six posting attributes the pay models learn from.
 POSTING_FEATURES = ["experience_level", "employment_type", "work_setting", "company_size", "job_category", "company_location"]
@@ -139,47 +139,24 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFr
     return spark.createDataFrame(rows, "fold int, r2 double, std double")
 
 
-# Boosted-tree search space: trees, depth, learning rate, row subsample.
-SEARCH_TREES = [100, 200, 300]
-SEARCH_DEPTH = [3, 5, 7]
-SEARCH_RATE = [0.01, 0.05, 0.1, 0.2]
-SEARCH_SUBSAMPLE = [0.8, 1.0]
+# Boosted-tree search space: trees, depth, learning rate, share of rows per tree.
+SEARCH = [boosting.Setting(*x) for x in product((100, 200, 300), (2, 3, 4, 5), (0.01, 0.05, 0.1), (0.7, 0.85, 1.0))]
 
 
-def random_search(spark: SparkSession, data_dir: str, n_iter: int = 15, folds: int = 3) -> DataFrame:
-    """Score 15 seeded draws of boosted-tree settings by 3-fold log-scale R squared,
-    then refit the best on all training rows and save it."""
-    grid = [(t, d, r, s) for t in SEARCH_TREES for d in SEARCH_DEPTH for r in SEARCH_RATE for s in SEARCH_SUBSAMPLE]
-    draws = random.Random(SEED).sample(grid, min(n_iter, len(grid)))
-    train = ml.fold_column(_regression_rows(split_postings(spark, data_dir)).filter(F.col("split") == "train"), "job_id", folds, SEED)
-    # The one-hot encoding holds no label information, so it is fitted once on
-    # the training rows and every candidate fit reuses the encoded table.
-    encoder = ml.fit_pipeline(ml.one_hot_stages(POSTING_FEATURES, []), train)
-    encoded = materialize(encoder.transform(train).select("features", "label", "fold"), "search_rows")
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-
-    def booster(setting: tuple[int, int, float, float]) -> GBTRegressor:
-        t, d, r, s = setting
-        return GBTRegressor(
-            featuresCol="features", labelCol="label", seed=SEED, maxIter=t, maxDepth=d, stepSize=r, subsamplingRate=s
-        )
-
-    def fold_r2(job: tuple[int, int]) -> float:
-        i, k = job
-        model = booster(draws[i]).fit(encoded.filter(F.col("fold") != k))
-        return evaluator.evaluate(model.transform(encoded.filter(F.col("fold") == k)))
+def random_search(spark: SparkSession, data_dir: str, tries: int = 15, folds: int = 3) -> DataFrame:
+    """Score 15 seeded draws of boosted-tree settings by 3-fold log-scale R squared.
 
-    # Every (setting, fold) fit is independent: all are submitted at once and
-    # each is an ordinary distributed MLlib fit.
-    jobs = [(i, k) for i in range(len(draws)) for k in range(1, folds + 1)]
-    per_fold = side_by_side(fold_r2, jobs)
-    scores = [float(np.mean(per_fold[i * folds : (i + 1) * folds])) for i in range(len(draws))]
-    best = int(np.argmax(scores))
-    best_model = booster(draws[best]).fit(encoded)
-    folder = new_run_folder(spark, "pay_model_search")
-    encoder.write().overwrite().save(f"{folder}/encoder")
-    best_model.write().overwrite().save(f"{folder}/best")
-    rows = [(t, d, float(r), float(s), float(scores[i]), i == best) for i, (t, d, r, s) in enumerate(draws)]
+    The best is refitted on all training rows; its trees are stored as the table
+    ``best_pay_model``, replaced on each run.
+    """
+    drawn = random.Random(SEED).sample(SEARCH, tries)
+    train = ml.fold_column(_regression_rows(split_postings(spark, data_dir)).filter(F.col("split") == "train"), "job_id", folds, SEED)
+    sums = materialize(boosting.sums_by_features(train, POSTING_FEATURES, "label", "fold", "job_id"), "search_sums")
+    scores = boosting.cross_validate(sums, POSTING_FEATURES, drawn, range(1, folds + 1), SEED).groupBy("model").agg(F.avg("r2").alias("r2"))
+    by_model = {row["model"]: row["r2"] for row in scores.collect()}  # one row per setting
+    best = max(range(tries), key=lambda i: by_model[i])
+    store(boosting.fit(sums, POSTING_FEATURES, drawn[best], SEED), "best_pay_model")
+    rows = [(*setting, by_model[i], i == best) for i, setting in enumerate(drawn)]
     return spark.createDataFrame(rows, "trees int, depth int, rate double, subsample double, cv_r2 double, best boolean")
 
 

@@ -15,7 +15,7 @@ from payscope.operators import aggregates, ranking
 from payscope.operators.cleaning import MERIDIA_PROVINCES
 from payscope.plans.inputs import clean_pay_reports as clean_reports
 from payscope.plans.inputs import raw
-from payscope.sources.storage import new_run_folder, read_written, write_table
+from payscope.sources.storage import store
 
 _PROVINCE_LIST = ", ".join(f"'{p}'" for p in MERIDIA_PROVINCES)
 
@@ -48,11 +48,10 @@ reports AS (
 
 
 def clean_pay_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw pay reports to the clean table, written once and read back."""
-    df = clean_reports(spark, data_dir)
-    path = new_run_folder(spark, "clean_pay_reports")
-    write_table(df, path)
-    return read_written(spark, path)
+    """Raw pay reports to the clean table, stored as ``clean_pay_reports``; ``clean_pay_reports_report`` counts those without a country."""
+    out = store(clean_reports(spark, data_dir), "clean_pay_reports")
+    store(unresolved_country_count(out), "clean_pay_reports_report")
+    return out
 
 
 CLEAN_PAY_REPORTS_SQL = CLEAN_PAY_REPORTS_CTE + "SELECT * FROM reports"

@@ -15,7 +15,7 @@ from payscope.functions.columns import median, pct
 from payscope.operators import aggregates, ranking, windows
 from payscope.operators.cleaning import EXPERIENCE_ORDER
 from payscope.plans.inputs import clean_postings
-from payscope.sources.storage import new_run_folder, read_written, write_table
+from payscope.sources.storage import read_written, store, stored_path, write_table
 
 # Clean postings in SQL: ids in file order, stripped text, ranks and outlier flag.
 CLEAN_POSTINGS_CTE = r"""
@@ -55,13 +55,13 @@ postings AS (
 def clean_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw postings to the typed postings table, every row kept.
 
-    The result is written once to the shared folder and read back, so the
-    ids, flags and fences that later steps see are fixed on storage.
+    The result is stored as ``clean_postings`` and read back, so the ids, flags
+    and fences that later steps see are fixed on storage.  The rows read and
+    flagged are stored as ``clean_postings_report``.
     """
-    df = clean_postings(spark, data_dir, with_id=True)
-    path = new_run_folder(spark, "clean_postings")
-    write_table(df, path)
-    return read_written(spark, path)
+    out = store(clean_postings(spark, data_dir, with_id=True), "clean_postings")
+    store(out.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if("salary_is_outlier").alias("rows_flagged")), "clean_postings_report")
+    return out
 
 
 CLEAN_JOB_POSTINGS_SQL = CLEAN_POSTINGS_CTE + """
@@ -154,7 +154,7 @@ def refresh_country_quartiles(spark: SparkSession, data_dir: str, table_path: st
     The stored table is computed from the postings, never from itself, so an
     overwrite is safe; running the refresh twice gives the same table.
     """
-    path = table_path or new_run_folder(spark, "country_quartiles")
+    path = table_path or stored_path(spark, "country_quartiles")
     write_table(country_quartiles(spark, data_dir), path, mode="overwrite")
     return read_written(spark, path)
 
@@ -536,32 +536,32 @@ WHERE experience_level IN ('Senior', 'Executive') AND work_setting IN ('Remote')
 
 
 def category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table: per work year, the percent of its postings in each job category."""
-    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "job_category", share=True)
+    """Per work year, the number and percent of its postings in each job category."""
+    return aggregates.matrix_cells(clean_postings(spark, data_dir), "work_year", "job_category")
 
 
 def company_size_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table: per work year, the percent of its postings from each company size.
+    """Per work year, the number and percent of its postings from each company size.
 
     A sudden swing in this mix between years points at a change in how the
     postings were collected rather than in the market.
     """
-    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "company_size", share=True)
+    return aggregates.matrix_cells(clean_postings(spark, data_dir), "work_year", "company_size")
 
 
 def experience_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide table: per work year, the percent of its postings at each experience level."""
-    return aggregates.pivot_matrix(clean_postings(spark, data_dir), "work_year", "experience_level", share=True)
+    """Per work year, the number and percent of its postings at each experience level."""
+    return aggregates.matrix_cells(clean_postings(spark, data_dir), "work_year", "experience_level")
 
 
 def _share_by_year_sql(column: str) -> str:
     return CLEAN_POSTINGS_CTE + f"""
 , cells AS (
-  SELECT work_year, {column} AS label,
+  SELECT work_year, {column} AS label, count(*) AS n,
     100.0 * count(*) / sum(count(*)) OVER (PARTITION BY work_year) AS share
   FROM postings WHERE {column} IS NOT NULL GROUP BY work_year, {column}
 )
-SELECT * FROM (PIVOT cells ON label USING first(share) GROUP BY work_year)
+SELECT * FROM cells
 """
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from payscope.operators import skills, text
 from payscope.plans.inputs import clean_postings, raw, survey_pay_subset
 from payscope.operators.keys import materialize
-from payscope.sources.storage import new_run_folder, read_written, write_table
+from payscope.sources.storage import new_run_folder, read_written, store, write_table
 
 _LIST_UNION = "\n  UNION ALL\n".join(
     f"  SELECT ResponseId, {i} AS cat_idx, '{cat}' AS skill_category, {col} AS answer FROM survey_responses"
@@ -315,10 +315,17 @@ SELECT (SELECT count(*) FROM a SEMI JOIN b USING (id)) AS in_both,
 
 
 def upsert_skill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert only new skills into the existing skill catalog, keeping old keys."""
+    """Insert only new skills into the existing skill catalog, keeping old keys.
+
+    How many were inserted, and how many skipped because the catalog has them, is
+    stored as ``skill_upsert_report``.
+    """
     existing = raw(spark, data_dir, "skill_catalog")
     incoming = skill_dimension(spark, data_dir)
-    return skills.upsert_members(existing, incoming, ["skill_name", "skill_category"], "skill_key", "skill_key")
+    incoming = materialize(incoming, "incoming_skills")
+    merged = materialize(skills.upsert_members(existing, incoming, ["skill_name", "skill_category"], "skill_key", "skill_key"), "merged_skills")
+    store(upsert_report(merged, incoming), "skill_upsert_report")
+    return merged
 
 
 UPSERT_SKILL_DIMENSION_SQL = SKILL_DIMENSION_CTE + """
@@ -332,11 +339,10 @@ FROM new
 """
 
 
-def upsert_report(result: DataFrame) -> DataFrame:
-    """Inserted and skipped member counts of an upsert result."""
-    return result.agg(
-        F.count_if(F.col("is_new")).alias("inserted"), F.count_if(~F.col("is_new")).alias("kept")
-    )
+def upsert_report(merged: DataFrame, incoming: DataFrame) -> DataFrame:
+    """How many incoming members an upsert inserted, and how many it skipped."""
+    inserted, offered = merged.select(F.count_if("is_new")).scalar(), incoming.select(F.count(F.lit(1))).scalar()
+    return merged.sparkSession.range(1).select(inserted.alias("inserted"), (offered - inserted).alias("skipped"))
 
 
 KEYWORDS = ["ai", "ml", "cloud", "analyst", "engineer"]

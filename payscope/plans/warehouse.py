@@ -23,7 +23,7 @@ from payscope.plans.inputs import clean_pay_reports, clean_postings, raw
 from payscope.plans.pay_reports import CLEAN_PAY_REPORTS_CTE
 from payscope.plans.postings import CLEAN_POSTINGS_CTE
 from payscope.operators.concurrent import side_by_side
-from payscope.sources.storage import materialize, new_run_folder, read_csv_typed, read_written, write_csv, write_table
+from payscope.sources.storage import materialize, new_run_folder, read_csv_typed, read_written, store, stored_path, write_csv, write_table
 from payscope.sources.tables import read_table, require_columns, REQUIRED_COLUMNS
 
 ORDERED_TABLES = {
@@ -171,13 +171,17 @@ def fact_respondents(spark: SparkSession, data_dir: str, dims: Conformed | None
 
 
 def build_fact_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings fact rows whose eight keys all resolve."""
-    return fact_postings(spark, data_dir).accepted
+    """Postings fact rows whose eight keys all resolve; how many don't, per key, is stored as ``fact_postings_rejected``."""
+    result = fact_postings(spark, data_dir)
+    store(result.rejected, "fact_postings_rejected")
+    return result.accepted
 
 
 def build_fact_compensation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compensation fact rows whose country, role and company keys resolve."""
-    return fact_compensation(spark, data_dir).accepted
+    """Compensation fact rows whose country, role and company keys resolve; how many don't, per key, is stored as ``fact_compensation_rejected``."""
+    result = fact_compensation(spark, data_dir)
+    store(result.rejected, "fact_compensation_rejected")
+    return result.accepted
 
 
 def build_fact_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +376,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, target: str) -> LoadRepor
     for name, _df in loads:
         report.tables[name] = f"{target}/{name}"
         report.inserted[name] = 0
-    report.rejected = [fp.rejected, fc.rejected]
+    write_table(fp.rejected.unionByName(fc.rejected), f"{target}/rejected_rows")
+    report.rejected = [spark.read.parquet(f"{target}/rejected_rows").filter(F.col("table_name") == name) for name in ("fact_postings", "fact_compensation")]
     return report
 
 
@@ -381,8 +386,8 @@ def table_counts(spark: SparkSession, report: LoadReport) -> DataFrame:
     rows = []
     rejected = {}
     for r in report.rejected:
-        for t, _c, n in r.collect():
-            rejected[t] = rejected.get(t, 0) + n
+        for t, _c, n in r.filter("column_name = 'any'").collect():
+            rejected[t] = n
     for name, path in report.tables.items():
         rows.append((name, spark.read.parquet(path).count(), report.inserted.get(name, 0), rejected.get(name, 0)))
     return spark.createDataFrame(rows, "table_name string, rows bigint, inserted bigint, rejected bigint")
@@ -407,6 +412,52 @@ def rerun_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, first_rows bigint, second_rows bigint, inserted_second bigint")
 
 
+# What names a member of each dimension, and its key.
+MEMBERS = {
+    "dim_date": (["work_year"], "date_key"),
+    "dim_country": (["country_name"], "country_key"),
+    "dim_role_family": (["role_family_name"], "role_family_key"),
+    "dim_company": (["company_name"], "company_key"),
+    "dim_skill": (["skill_name", "skill_category"], "skill_key"),
+} | {name: ([label], key) for name, key, label in ORDERED_TABLES.values()}
+
+
+def load_delivery(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Load the tables of ``data_dir`` into the warehouse at ``target`` and tell what that changed, per table.
+
+    ``inserted`` counts new members, ``rekeyed`` former ones that lost their key
+    (always 0); both are null for facts and the bridge.  ``orphans`` counts rows
+    whose key names no member.
+    """
+    before, counts = {}, {}
+    for name in (*MEMBERS, *FACT_KEYS):
+        stored = _read_if_present(spark, f"{target}/{name}")
+        counts[name] = stored.count() if stored is not None else 0
+        if name in MEMBERS and stored is not None:
+            natural, key = MEMBERS[name]
+            before[name] = materialize(stored.select(*natural, F.col(key).alias("_before")), f"{name}_before")
+    report = load_warehouse(spark, data_dir, target)
+    orphans = integrity_checks(spark, report.tables).filter(F.col("check") == "orphan").groupBy("table_name").agg(F.sum("violations").alias("n"))
+    orphans = {row["table_name"]: row["n"] for row in orphans.collect()}  # one row per table
+
+    def changes(name: str) -> tuple:
+        stored = spark.read.parquet(report.tables[name])
+        inserted = rekeyed = None
+        if name in MEMBERS:
+            natural, key = MEMBERS[name]
+            old = before.get(name)
+            if old is None:
+                inserted, rekeyed = stored.count(), 0
+            else:
+                met = stored.withColumn("_now", F.lit(True)).join(old.withColumn("_then", F.lit(True)), natural, "full")
+                kept = F.coalesce(F.col(key) == F.col("_before"), F.lit(False))
+                inserted, rekeyed = met.agg(F.count_if(F.col("_then").isNull()), F.count_if(F.col("_then") & ~kept)).first()
+        return name, counts[name], stored.count(), inserted, rekeyed, orphans.get(name, 0)
+
+    rows = side_by_side(changes, list(report.tables))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, inserted bigint, rekeyed bigint, orphans bigint")
+
+
 # Foreign keys of each fact: (column, dimension table, dimension key, required).
 FACT_KEYS = {
     "fact_postings": [
@@ -518,9 +569,9 @@ EXPORT_COLUMNS = [
 
 
 def export_clean_postings_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write the clean postings as a header CSV folder (overwritten on rerun) and read it back."""
+    """Write the clean postings as a header CSV folder (always the same one, overwritten on rerun) and read it back."""
     df = clean_postings(spark, data_dir, with_id=True).select(*EXPORT_COLUMNS)
-    out = path or new_run_folder(spark, "postings_csv")
+    out = path or stored_path(spark, "postings_csv")
     write_csv(df, out)
     return read_csv_typed(spark, out, df.schema).select(*EXPORT_COLUMNS)
 

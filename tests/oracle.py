@@ -26,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
         return tuple(v)
+    if hasattr(v, "isoformat"):
+        return str(pd.Timestamp(v))
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, (int, float)) and not isinstance(v, bool):

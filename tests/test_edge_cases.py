@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from payscope.functions import columns as C
 from payscope.functions.distributions import betainc, f_sf, t_ppf, t_sf_two_sided
 from payscope.operators import aggregates, cleaning, outliers, quality, skills, statistics, windows
+from payscope.operators.spellings import closest_spellings
 from payscope.operators.warehouse import EMPLOYMENT_RULES, upsert_dimension
 
 
@@ -195,18 +199,56 @@ def test_read_csv_typed_rejects_unknown_columns(spark, tmp_path):
         read_csv_typed(spark, str(folder), {"b": "int"})
 
 
-def test_pivot_matrix_counts_shares_and_medians(spark):
+def test_matrix_cells_count_share_and_median(spark):
     df = spark.createDataFrame(
         [(2020, "x", 1.0), (2020, "x", 3.0), (2020, "y", 10.0), (2021, "y", 4.0), (2021, None, 9.0), (2021, "y", 6.0)],
         "year int, cat string, v double",
     )
-    share = aggregates.pivot_matrix(df, "year", "cat", share=True)
-    assert share.columns == ["year", "x", "y"]
-    got = {r["year"]: (r["x"], r["y"]) for r in share.collect()}
-    # The null label is in no column and not in its year's total.
-    assert got[2020][0] == pytest.approx(200 / 3) and got[2020][1] == pytest.approx(100 / 3)
-    assert got[2021] == (None, 100.0)
-    med = {r["year"]: (r["x"], r["y"]) for r in aggregates.pivot_matrix(df, "year", "cat", "v", how="median").collect()}
-    assert med == {2020: (2.0, 10.0), 2021: (None, 5.0)}
-    with pytest.raises(ValueError):
-        aggregates.pivot_matrix(df, "year", "cat", max_columns=1)
+    got = {(r.year, r.label): (r.n, r.share, r.median) for r in aggregates.matrix_cells(df, "year", "cat", "v").collect()}
+    # The null label is in no cell and not in its year's total.
+    assert got == {(2020, "x"): (2, pytest.approx(200 / 3), 2.0), (2020, "y"): (1, pytest.approx(100 / 3), 10.0), (2021, "y"): (2, 100.0, 5.0)}
+    many = spark.range(3000).select(F.lit(1).alias("year"), "id")
+    assert aggregates.matrix_cells(many, "year", "id").count() == 3000
+
+
+def test_many_skill_rules_and_recommendations(spark):
+    # 30 made-up people know three skills each of 60; everyone shares the first two.
+    pairs = [(person, skill) for person in range(30) for skill in (0, 1, 2 + person, 2 + (person + 1) % 30)]
+    bridge = spark.createDataFrame(pairs, "response_id long, skill_key long").repartition(5)
+    rules = skills.association_rules(bridge, 1)
+    found = {(r.skill_a, r.skill_b): r.co_occurrence_count for r in rules.collect()}
+    expected = Counter(pair for person in range(30) for pair in combinations(sorted(s for p, s in pairs if p == person), 2))
+    assert found == expected and len(found) > 40
+    best = {}
+    lift = {(a, b): r for rule in rules.collect() for r in [rule.lift] for a, b in ((rule.skill_a, rule.skill_b), (rule.skill_b, rule.skill_a))}
+    for person in range(30):
+        known = {s for p, s in pairs if p == person}
+        scores = {b: max(lift.get((a, b), -1) for a in known) for b in range(32) if b not in known}
+        best[person] = sorted(((-v, b) for b, v in scores.items() if v >= 0))[:5]
+    out = {}
+    for r in skills.recommend_skills(bridge, rules, 5, 1).orderBy("response_id", "rank").collect():
+        out.setdefault(r.response_id, []).append((-r.lift, r.skill_key))
+    assert out == best
+
+
+def test_close_spellings_are_found_without_all_pairs(spark):
+    r = random.Random(4)
+    known = ["".join(r.choice("abé") for _ in range(r.randint(1, 14))) for _ in range(150)]
+    asked = ["".join(r.choice("abéÉ") for _ in range(r.randint(1, 14))) for _ in range(150)]
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    expected = {}
+    for value in asked:
+        d, spelling = min((distance(value.lower(), k.lower()), k) for k in known)
+        if 5 * d <= len(value):
+            expected[value] = (d, spelling)
+    table = lambda values, name: spark.createDataFrame([("s", v) for v in values], f"scope string, {name} string")
+    found = closest_spellings(table(asked, "value"), table(known, "spelling")).collect()
+    assert {x.value: (x.distance, x.spelling) for x in found} == expected and len(expected) > 20
