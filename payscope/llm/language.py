@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.text import batch, whole_text
+from payscope.llm.text import batch, each_text, whole_text
 from payscope.sources.storage import materialize
 
 #: The answer for a text without any letter.
@@ -161,7 +161,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
         known = shared.value
         for rows in batches:
             out = []
-            for text in rows.column(1).to_pylist():
+            for text in each_text(rows.column(1)):
                 language, score = (UNDETERMINED, 0.0) if text is None else decode(evidence(text, known.weights), known)
                 out.append((language, score, score < CLEAR))
             yield batch(schema, [rows.column(0), *(zip(*out) if out else [[]] * 3)])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from payscope.llm.text import WHITE_SPACE, attach, batch, known_id, text_key, whole_text
+from payscope.llm.text import WHITE_SPACE, attach, batch, each_text, known_id, text_key, whole_text
 from payscope.sources.storage import materialize
 
 _LINES = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("line", pa.int32()), ("lines", pa.int32()), ("h1", pa.int64()), ("h2", pa.int64())])
@@ -31,7 +31,7 @@ def _hash_lines(min_chars: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             ids, keys, at, total, hashes = [], [], [], [], bytearray()
-            for doc, row, text in zip(*(c.to_pylist() for c in rows.columns)):
+            for doc, row, text in zip(*map(each_text, rows.columns)):
                 lines = text.split("\n")
                 for i, line in enumerate(lines):
                     key = line.strip(WHITE_SPACE)

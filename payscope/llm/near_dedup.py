@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payscope.llm.components import connected_components
-from payscope.llm.text import WordIds, attach, batch, known_id, mix, original_id, shingles, text_key, whole_text
+from payscope.llm.text import WordIds, attach, batch, each_text, known_id, mix, original_id, shingles, text_key, whole_text
 from payscope.sources.storage import materialize
 
 COORDINATES = 32
@@ -38,7 +38,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids = WordIds()
     for rows in batches:
         out = []
-        for text in rows.column(2).to_pylist():
+        for text in each_text(rows.column(2)):
             found = shingles(text, ids)
             if len(found):
                 least = np.full((COORDINATES, 1), ~np.uint64(0))
@@ -56,7 +56,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ids = WordIds()
     for rows in batches:
         keep = []
-        for one, other in zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()):
+        for one, other in zip(each_text(rows.column(2)), each_text(rows.column(3))):
             one, other = shingles(one, ids), shingles(other, ids)
             both = len(np.intersect1d(one, other, assume_unique=True))
             keep.append(100 * both >= SIMILAR * (len(one) + len(other) - both))

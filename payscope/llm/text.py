@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +55,16 @@ def attach(docs: DataFrame, facts: DataFrame, row: Column, id_col: str = "doc_id
     return joined.drop(f"{name}id", f"{name}row"), name
 
 
+def each_text(column: pa.Array, together: int = 200) -> Iterator[str | None]:
+    """The texts of an Arrow column, of which only a few exist as Python strings at a time."""
+    for start in range(0, len(column), together):
+        yield from column.slice(start, together).to_pylist()
+
+
 class WordIds(dict):
     """64-bit ids of words (bytes), remembered while they fit a fixed number of entries."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscope.llm.text import WordIds, known_id, mix, whole_text
+from payscope.llm.text import WordIds, each_text, known_id, mix, whole_text
 from payscope.sources.storage import materialize
 
 BITS = 20
@@ -98,8 +98,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds()
         for rows in batches:
-            found = [np.unique(np.r_[0, features(t, ids)]) for t in rows.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32())), rows.column(1)], ["at", "y"])
+            for start in range(0, rows.num_rows, 500):
+                some = rows.slice(start, 500)
+                found = [np.unique(np.r_[0, features(t, ids)]).astype(np.int32) for t in each_text(some.column(0))]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), some.column(1)], ["at", "y"])
 
     texts = docs.select(known_id(id_col).alias("id"), whole_text(text_col).alias("text")).join(F.broadcast(chosen), "id")
     examples = texts.repartition(TASKS, "id").select("text", "y").mapInArrow(extract, "at array<int>, y double")
@@ -131,7 +133,7 @@ def scorer(spark: SparkSession, model: tuple[np.ndarray, np.ndarray]) -> Callabl
         used, ids = dense != 0, WordIds()
         for texts in batches:
             scores = []
-            for text in texts.to_pylist():
+            for text in each_text(texts):
                 found = features(text, ids)
                 total = dense[0] + dense[np.setdiff1d(found[used[found]], [0])].sum()
                 scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
