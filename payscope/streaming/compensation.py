@@ -8,13 +8,16 @@ The stream's checkpoint records which files were taken, so a stopped job
 resumes where it left off; a micro-batch replayed after a failure rewrites
 its own folder, so every report lands exactly once.
 
+A company that no earlier report named gets the next free key.  Each
+micro-batch adds its new companies to the sink, where later ones find them.
+
 Outlier fences need the whole table, so the streamed fact carries no outlier
 flag; the batch load sets it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,24 @@ def facts_of_batch(batch: DataFrame, lookups: Lookups) -> wh.FactResult:
     )
 
 
+def with_new_companies(batch: DataFrame, known: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """``known`` companies, those that earlier micro-batches added to ``folder``, and the new ones of this one."""
+    spark = batch.sparkSession
+    added = _added_companies(spark, folder, batch_id)
+    everyone = known if added is None else known.unionByName(added)
+    names = batch.filter(F.col("company").isNotNull()).select(F.col("company").alias("company_name")).distinct()
+    new, _ = wh.upsert_dimension(everyone, names.select(F.col("company_name").alias("company_key"), "company_name"), ["company_name"], "company_key")
+    new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    return everyone.unionByName(spark.read.schema(new.schema).parquet(f"{folder}/batch_id={batch_id}"))
+
+
+def _added_companies(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
+    """Companies added by the micro-batches before this one; it may be a repeated one that wrote some itself."""
+    if before == 0:
+        return None
+    return spark.read.parquet(folder).filter(F.col("batch_id") < before).drop("batch_id")
+
+
 def start_compensation_stream(
     spark: SparkSession,
     landing: str,
@@ -71,7 +92,8 @@ def start_compensation_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = facts_of_batch(batch, lookups)
+        companies = with_new_companies(batch, lookups.dim_company, f"{sink}/new_companies", batch_id)
+        result = facts_of_batch(batch, replace(lookups, dim_company=companies))
         result.accepted.write.mode("overwrite").parquet(f"{sink}/facts/batch_id={batch_id}")
         result.rejected.write.mode("overwrite").parquet(f"{sink}/rejected/batch_id={batch_id}")
 
