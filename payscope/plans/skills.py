@@ -59,7 +59,7 @@ def skill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.build_skill_dimension(raw(spark, data_dir, "survey_responses"))
 
 
-def _dimension_and_bridge(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[DataFrame, DataFrame]:
+def skill_tables(spark: SparkSession, data_dir: str, store: bool = False) -> tuple[DataFrame, DataFrame]:
     """The skill dimension and the bridge built on it.
 
     With ``store`` both are written to the shared folder and read back, which
@@ -83,7 +83,7 @@ def _dimension_and_bridge(spark: SparkSession, data_dir: str, store: bool = Fals
 
 def build_skill_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One skill member per (name, category) of the five survey lists, written as a table."""
-    dim, _ = _dimension_and_bridge(spark, data_dir, store=True)
+    dim, _ = skill_tables(spark, data_dir, store=True)
     return dim
 
 
@@ -92,13 +92,13 @@ BUILD_SKILL_DIMENSION_SQL = SKILL_DIMENSION_CTE + "SELECT skill_key, skill_name,
 
 def build_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent linked to each distinct skill they listed, written as a table."""
-    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
+    _, bridge = skill_tables(spark, data_dir, store=True)
     return bridge
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Respondents per skill, as a percent of respondents who listed any skill."""
-    dim, bridge = _dimension_and_bridge(spark, data_dir)
+    dim, bridge = skill_tables(spark, data_dir)
     return skills.skill_demand(bridge, dim)
 
 
@@ -128,7 +128,7 @@ SELECT skill_category, CAST(rk AS INTEGER) AS rank, skill_name, respondents FROM
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct skills each respondent listed, with the median size."""
-    _, bridge = _dimension_and_bridge(spark, data_dir)
+    _, bridge = skill_tables(spark, data_dir)
     return skills.basket_sizes(bridge)
 
 
@@ -201,7 +201,7 @@ FROM lens GROUP BY 1
 
 def all_rules(spark: SparkSession, data_dir: str, min_support: int = 500) -> DataFrame:
     # The bridge is read several times here, so it is written once first.
-    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
+    _, bridge = skill_tables(spark, data_dir, store=True)
     return skills.association_rules(bridge, min_support)
 
 
@@ -249,7 +249,7 @@ SELECT skill AS skill_key, CAST(rk AS INTEGER) AS rank, partner AS partner_key,
 
 def recommend_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every respondent, up to five skills they lack, by highest lift from skills they have."""
-    _, bridge = _dimension_and_bridge(spark, data_dir, store=True)
+    _, bridge = skill_tables(spark, data_dir, store=True)
     rules = skills.association_rules(bridge, 500)
     return skills.recommend_skills(bridge, rules, 5, 300)
 
@@ -269,7 +269,7 @@ SELECT response_id, CAST(rk AS INTEGER) AS rank, partner AS skill_key, lift FROM
 
 def role_skill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which skills mark out each developer role, and what the people who have them earn."""
-    dim, bridge = _dimension_and_bridge(spark, data_dir)
+    dim, bridge = skill_tables(spark, data_dir)
     roles = raw(spark, data_dir, "survey_responses").select(F.col("ResponseId").alias("response_id"), F.col("DevType").alias("dev_type"))
     pay = survey_pay_subset(spark, data_dir).select(F.col("ResponseId").alias("response_id"), F.col("ConvertedCompYearly").alias("pay"))
     return skills.role_profile(bridge, dim, roles, pay)
@@ -293,13 +293,13 @@ GROUP BY dev_type, skill_key, skill_name, skill_category
 
 def recommend_for_lists(spark: SparkSession, data_dir: str, lists: DataFrame) -> DataFrame:
     """Up to five further skills for each list of known skills (``list_id``, ``skills``), from rules with 300+ co-occurrences."""
-    dim, bridge = _dimension_and_bridge(spark, data_dir)
+    dim, bridge = skill_tables(spark, data_dir)
     return skills.recommend_for_lists(lists, skills.association_rules(bridge, 500), dim, 5, 300)
 
 
 def key_set_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the survey's respondents and the bridge's respondents are the same ids."""
-    _, bridge = _dimension_and_bridge(spark, data_dir)
+    _, bridge = skill_tables(spark, data_dir)
     a = raw(spark, data_dir, "survey_responses").select(F.col("ResponseId").alias("id")).distinct()
     b = bridge.select(F.col("response_id").alias("id")).distinct()
     return text.set_compare(a, b)
