@@ -57,8 +57,10 @@ def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
 class Encoder:
     """Token ids of texts; what was worked out for one text serves the next."""
 
-    #: Arcs, and words, that are kept before starting afresh.
+    #: Arcs, and endings of words, that are kept before starting afresh.
     LIMIT = 300_000
+    #: Words of a generation.
+    WORDS = 400_000
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -217,7 +219,7 @@ class _Remembered(dict):
             match = self.encoder.match
             plain = word.isascii() and word[1:].isalpha() and word[0] == " "
             found = match(word) if plain else tuple(chain.from_iterable(map(match, _MATCH.findall(word))))
-        if len(self) >= Encoder.LIMIT // 2:
+        if len(self) >= Encoder.WORDS:
             self.older = dict(self)
             self.clear()
         if len(word) <= SHORT:
