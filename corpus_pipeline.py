@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscope.llm import byte_bpe, line_dedup, near_dedup, packing, repeats, toxicity
-from payscope.llm.text import documents, whole_text
+from payscope.llm.text import documents, free_name, whole_text
 from payscope.sources.storage import materialize
 
 
@@ -29,8 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that five or more of them repeat; one of them keeps each."""
-    kept = line_dedup.without_repeated_lines(docs)
-    return _with_text(kept, F.when(F.col("text").isNotNull(), F.col("kept.text"))).select(*docs.columns)
+    name = free_name(docs, "kept")
+    kept = line_dedup.without_repeated_lines(docs, out=name)
+    return _with_text(kept, F.when(F.col("text").isNotNull(), F.col(name)["text"])).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,16 +41,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur elsewhere too; a character cut in two goes whole."""
-    kept = repeats.without_repeats(docs)
-    whole = F.when(F.col("kept.removed") == 0, F.col("text")).otherwise(repeats.readable(F.col("kept.text")))
+    name = free_name(docs, "kept")
+    kept = repeats.without_repeats(docs, out=name)
+    whole = F.when(F.col(name)["removed"] == 0, F.col("text")).otherwise(repeats.readable(F.col(name)["text"]))
     return _with_text(kept, whole).select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their tokens, length bucket, batch and place."""
     tokens = byte_bpe.counter(spark, byte_bpe.read_ranks(spark))
-    counted = materialize(docs.withColumn("_length", tokens(whole_text())), "token_counts")
-    return packing.pack(counted, F.col("_length"), ["doc_id"]).drop("_length")
+    name = free_name(docs, "_length")
+    counted = materialize(docs.withColumn(name, tokens(whole_text())), "token_counts")
+    return packing.pack(counted, F.col(name), ["doc_id"]).drop(name)
 
 
 STAGES = [

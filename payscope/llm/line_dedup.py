@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
-from payscope.llm.text import WHITE_SPACE, attach, batch, each_text, known_id, text_key, whole_text
+from payscope.llm.text import WHITE_SPACE, attach, batch, each_text, known_id, others, text_key, whole_text
 from payscope.sources.storage import materialize
 
 _LINES = pa.schema([("id", pa.int64()), ("row", pa.int64()), ("line", pa.int32()), ("lines", pa.int32()), ("h1", pa.int64()), ("h2", pa.int64())])
@@ -118,7 +118,7 @@ def _kept(text, keep):
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with ``kept``: a struct of its remaining ``text``, its ``lines`` and how many were ``dropped``."""
+def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text", out: str = "kept") -> DataFrame:
+    """Every document with a struct ``out`` of its remaining ``text``, its ``lines`` and how many were ``dropped``; it replaces a column of that name."""
     joined, facts = attach(docs, keep_bitmaps(docs, min_chars, min_docs, id_col, text_col), text_key(text_col), id_col)
-    return joined.select(*docs.columns, _kept(F.col(text_col), F.col(facts)["keep"]).alias("kept"))
+    return joined.select(*others(docs, out), _kept(F.col(text_col), F.col(facts)["keep"]).alias(out))

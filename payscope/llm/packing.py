@@ -12,7 +12,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payscope.llm.text import whole_text
+from payscope.llm.text import others, whole_text
 from payscope.operators.keys import dense_key
 
 BUCKETS = 16
@@ -78,10 +78,13 @@ def pack(docs: DataFrame, length: Column, order: list[str], buckets: int = BUCKE
     A batch holds rows of one bucket, as many as fit ``token_budget`` when
     padded, one at least; only a bucket's last batch can hold fewer.  Rows
     inside a bucket are dealt by a hash of ``order``, so a batch mixes sources.
-    Empty and null texts are packed like the shortest ones.
+    Empty and null texts are packed like the shortest ones.  Columns of ``docs``
+    that have one of these names are replaced.
     """
     padded = F.greatest(F.lit(1), F.ceil(length / multiple)).cast("int") * multiple
-    sized = docs.withColumn("tokens", length).withColumn("_padded", padded)
+    # The documents' own columns travel in a struct, so that none clashes with those used here.
+    sized = docs.select(F.struct(*docs.columns).alias("_row"), length.alias("tokens"), padded.alias("_padded"))
+    order = [f"_row.{c}" for c in order]
     # One row per padded length, at most the longest text's length over ``multiple``.
     ends = best_boundaries(dict(sized.groupBy("_padded").count().collect()), buckets) or [multiple]
     bucket = F.array_position(F.transform(F.array(*map(F.lit, ends)), lambda end: end >= F.col("_padded")), True).cast("int") - 1
@@ -90,5 +93,5 @@ def pack(docs: DataFrame, length: Column, order: list[str], buckets: int = BUCKE
     width = F.array(*map(F.lit, ends))[F.col("bucket")]
     fit = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / width))
     return placed.select(
-        *docs.columns, "tokens", "bucket", width.alias("padded"), F.floor(F.col("_slot") / fit).alias("batch"), (F.col("_slot") % fit).cast("int").alias("place")
+        *[f"_row.{c}" for c in others(docs, "tokens", "bucket", "padded", "batch", "place")], "tokens", "bucket", width.alias("padded"), F.floor(F.col("_slot") / fit).alias("batch"), (F.col("_slot") % fit).cast("int").alias("place")
     )

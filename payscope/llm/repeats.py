@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from payscope.llm.suffixes import shares_prefix, suffix_array
-from payscope.llm.text import attach, batch, known_id, mix, text_key, whole_text
+from payscope.llm.text import attach, batch, known_id, mix, others, text_key, whole_text
 from payscope.sources.storage import materialize
 
 SIZE = 200
@@ -245,7 +245,7 @@ def readable(data):
     return None if data is None else bytes(data).decode("utf-8", "ignore")
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with ``kept``: a struct of the ``text`` (bytes) left without repeats, all its ``bytes``, how many were ``removed``, in how many ``spans``."""
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out: str = "kept") -> DataFrame:
+    """Every document with ``out``, which replaces a column of that name: a struct of the ``text`` (bytes) left without repeats, all its ``bytes``, how many were ``removed``, in how many ``spans``."""
     joined, facts = attach(docs, repeated_spans(docs, id_col, text_col), text_key(text_col), id_col)
-    return joined.select(*docs.columns, _cut(F.col(text_col), F.col(facts)["spans"]).alias("kept"))
+    return joined.select(*others(docs, out), _cut(F.col(text_col), F.col(facts)["spans"]).alias(out))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payscope.llm.text import others
 from payscope.operators.keys import dense_key
 from payscope.sources.storage import materialize
 
@@ -71,9 +72,12 @@ def balanced_shards(docs: DataFrame, link: Column, order: list[str], shards: int
     Rows of equal ``link`` are neighbours; null links to nothing.  Row counts
     of the shards differ by one at most.  A group larger than a quarter of a
     shard is kept together in lots of that size.  ``order`` names columns that
-    settle slots; rows equal in all of them are interchangeable.
+    settle slots; rows equal in all of them are interchangeable.  Columns named
+    ``shard`` or ``slot`` are replaced.
     """
-    nodes = docs.withColumn("_link", link).withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
+    # The documents' own columns travel in a struct, so that none clashes with those used here.
+    nodes, order = docs.select(F.struct(*docs.columns).alias("_row"), link.alias("_link")), [f"_row.{c}" for c in order]
+    nodes = nodes.withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
     groups = nodes.groupBy("_link").agg(F.count("*").alias("_size")).filter("_size > 1 and _link is not null")
     rows = nodes.count()
     lots = F.ceil(F.col("_size") * (4.0 * shards / max(rows, 1)))
@@ -81,4 +85,4 @@ def balanced_shards(docs: DataFrame, link: Column, order: list[str], shards: int
     nodes = materialize(nodes.drop("_size"), "shard_labels")
     for turn in range(rounds):
         nodes = _propagate(nodes, shards, turn)
-    return _even_out(nodes, shards, order).select(*docs.columns, F.col("_target.shard").alias("shard"), F.col("_target.slot").cast("long").alias("slot"))
+    return _even_out(nodes, shards, order).select(*[f"_row.{c}" for c in others(docs, "shard", "slot")], F.col("_target.shard").alias("shard"), F.col("_target.slot").cast("long").alias("slot"))

@@ -40,15 +40,26 @@ def text_key(text_col: str = "text") -> Column:
     return F.xxhash64(whole_text(text_col))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def others(docs: DataFrame, *own: str) -> list[str]:
+    """The columns of ``docs`` but those that an operator's ``own`` ones replace."""
+    return [c for c in docs.columns if c.lower() not in own]
+
+
 def attach(docs: DataFrame, facts: DataFrame, row: Column, id_col: str = "doc_id", how: str = "left") -> tuple[DataFrame, str]:
     """Join per-document ``facts`` (``id``, ``row`` and more, one row for each pair) to ``docs``, whose :func:`text_key` is ``row``.
 
     They arrive in one struct column, whose name is returned and clashes with
     no column of ``docs``.
     """
-    name = "_facts"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "_facts")
     packed = F.struct(*[c for c in facts.columns if c not in ("id", "row")]).alias(name)
     packed = facts.select(known_id("id").alias(f"{name}id"), F.col("row").alias(f"{name}row"), packed)
     joined = docs.join(packed, (known_id(id_col) == F.col(f"{name}id")) & (row == F.col(f"{name}row")), how)
