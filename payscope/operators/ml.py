@@ -49,6 +49,12 @@ def fold_column(df: DataFrame, id_col: str, k: int, seed: int = 42) -> DataFrame
     return df.withColumn("fold", (F.floor(seeded_hash([id_col], seed + 1) * k) + 1).cast("int"))
 
 
+def stratified_folds(df: DataFrame, id_col: str, stratum: str, k: int, seed: int = 42) -> DataFrame:
+    """Add ``fold`` in 1..k; the folds' shares of each ``stratum`` differ by one row at most."""
+    order = [seeded_hash([id_col], seed + 1), id_col]
+    return dense_key(df, order, "fold", 0, [stratum]).withColumn("fold", (F.col("fold") % k + 1).cast("int"))
+
+
 def one_hot_stages(categorical: Sequence[str], numeric: Sequence[str], output: str = "features", scale: bool = False):
     """Indexers, encoders and an assembler: one slot per category seen in training,
     all zeros for an unseen or null value, numeric columns passed through."""

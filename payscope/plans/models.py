@@ -14,6 +14,7 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -303,13 +304,18 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(side_by_side(scores, (("all", True), ("without_salary", False))))
 
 
-def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work setting from pay and posting attributes: accuracy, macro and weighted F1 per model."""
+def _setting_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     split = split_postings(spark, data_dir, "work_setting").filter(F.col("work_setting").isNotNull())
     # The label domain: the distinct work settings of the postings.
     labels = sorted(r[0] for r in split.select("work_setting").distinct().collect())
     arr = F.array(*[F.lit(v) for v in labels])
-    rows = split.withColumn("label", (F.array_position(arr, F.col("work_setting")) - 1).cast("double"))
+    return split.withColumn("label", (F.array_position(arr, F.col("work_setting")) - 1).cast("double")), labels
+
+
+def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work setting from pay and posting attributes: accuracy, macro and weighted F1 per model."""
+    rows, labels = _setting_rows(spark, data_dir)
+    arr = F.array(*[F.lit(v) for v in labels])
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     def scores(kind: str) -> DataFrame:
         scored = fit_classifier(train, SETTING_FEATURES, kind).transform(test)
@@ -321,6 +327,50 @@ def work_setting_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(side_by_side(scores, ("logistic", "forest")))
 
 
+def compare_models_by_cv(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Scores of every compared model on each fold of its task's training rows, and as fold 0 their mean and deviation.
+
+    Pay models are scored by R squared of log pay, classifiers by F1 weighted
+    by class support, on folds that hold equal shares of each class.  All
+    models of a task share its folds and its encoded features.  Categories are
+    learnt from all training rows: one that only the held-out fold has never
+    varies in the others, so no model can use it.
+    """
+    r2 = RegressionEvaluator(metricName="r2")
+    f1 = MulticlassClassificationEvaluator(metricName="f1")
+    tasks = {
+        "pay": (_regression_rows(split_postings(spark, data_dir)), POSTING_FEATURES, [], None, _regressor, ("linear", "forest", "boosted"), r2),
+        "experience_level": (_level_rows(spark, data_dir), LEVEL_FEATURES, ["salary_in_usd"], "label", _classifier, ("logistic", "forest"), f1),
+        "work_setting": (_setting_rows(spark, data_dir)[0], SETTING_FEATURES, ["salary_in_usd"], "label", _classifier, ("logistic", "forest"), f1),
+    }
+
+    def encoded(task: str) -> DataFrame:
+        rows, features, numeric, stratum, *_ = tasks[task]
+        train = rows.filter(F.col("split") == "train")
+        train = ml.stratified_folds(train, "job_id", stratum, folds, SEED) if stratum else ml.fold_column(train, "job_id", folds, SEED)
+        model = ml.fit_pipeline(ml.one_hot_stages(features, numeric), train)
+        return materialize(model.transform(train).select("fold", "label", "features"), f"{task}_folds")
+
+    train = dict(zip(tasks, side_by_side(encoded, tasks)))
+    sizes = {task: dict(train[task].groupBy("fold").count().collect()) for task in tasks}  # one row per fold
+
+    def score(fit: tuple[str, str, int]) -> float | None:
+        task, kind, fold = fit
+        *_, estimator, _, evaluator = tasks[task]
+        if fold not in sizes[task]:
+            return None
+        model = estimator(kind).fit(train[task].filter(F.col("fold") != fold))
+        return evaluator.evaluate(model.transform(train[task].filter(F.col("fold") == fold)))
+
+    fits = [(task, kind, fold) for task in tasks for kind in tasks[task][5] for fold in range(1, folds + 1)]
+    scores = dict(zip(fits, side_by_side(score, fits)))
+    rows = [(task, kind, fold, sizes[task].get(fold, 0), scores[task, kind, fold], None) for task, kind, fold in fits]
+    for task, kind in dict.fromkeys(fit[:2] for fit in fits):
+        known = [x for fit, x in scores.items() if fit[:2] == (task, kind) and x is not None]
+        rows.append((task, kind, 0, sum(sizes[task].values()), float(np.mean(known)), float(np.std(known))))
+    return spark.createDataFrame(rows, "task string, model string, fold int, n long, score double, std double")
+
+
 # ---------------------------------------------------------------- clusters
 
 

@@ -110,26 +110,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a header CSV folder, with a declared schema when one is given.
-
-    Doubled quotes inside quoted fields are read back as one quote (the
-    ``escape`` option), and multi-line quoted fields are supported.
-    """
-    reader = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
 def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str] | StructType) -> DataFrame:
     """Read a header CSV folder with every field as text, then type columns by name.
 
