@@ -65,8 +65,13 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        #: For each opening and token, the longest token that it begins with.
+        self.longest = {b"": b""}
+        for token in ranks:
+            last = b""
+            for n in range(1, len(token) + 1):
+                last = self.longest[token[:n]] = token[:n] if token[:n] in ranks else last
         self.edges: dict[tuple[bytes, int], list[tuple[int, bytes]]] = {}
-        self.shorter: dict[bytes, bytes] = {}
         self.arcs: dict[tuple[bytes, bytes], bool] = {}
         self.endings: dict[tuple[bytes, bytes], tuple[int, ...] | None] = {}
         self.words: dict[str, tuple[int, ...]] = _Remembered(self)
@@ -151,36 +156,32 @@ class Encoder:
         found = self.endings.get((before, rest), False)
         if found is not False:
             return found
-        end = longest = 1
-        openings, ranks = self.openings, self.ranks
-        while end < len(rest) and rest[:end] in openings:
-            end += 1
-            if rest[:end] in ranks:
-                longest = end
-        token, found = rest[:longest], None
-        while token and found is None:
-            if self.follows(before, token):
-                if len(token) == len(rest):
+        ranks, longest, arcs, size = self.ranks, self.longest, self.arcs, len(rest)
+        token, found = rest, None
+        if rest not in ranks:
+            end = min(4, size)
+            while rest[:end] not in longest:
+                end -= 1
+            while end < size and rest[: end + 1] in longest:
+                end += 1
+            token = longest[rest[:end]]
+        while token:
+            follows = arcs.get((before, token))
+            if follows or follows is None and self.follows(before, token):
+                if len(token) == size:
                     found = (ranks[token],)
-                elif (after := self.onward(token, rest[len(token) :])) is not None:
+                    break
+                after = self.onward(token, rest[len(token) :])
+                if after is not None:
                     found = (ranks[token], *after)
-            token = self.next_shorter(token)
-        if len(rest) <= 8:
+                    break
+            token = longest[token[:-1]]
+        if size <= 6:
             if len(self.endings) >= self.LIMIT:
                 self.endings.clear()
             self.endings[before, rest] = found
         return found
 
-    def next_shorter(self, token: bytes) -> bytes:
-        """The longest token that ``token`` begins with, itself left out; empty if there is none."""
-        found = self.shorter.get(token)
-        if found is None:
-            found = token[:-1]
-            while found and found not in self.ranks:
-                found = found[:-1]
-            self.shorter[token] = found
-        return found
-
     def match(self, text: str) -> tuple[int, ...]:
         """Token ids of one match of the split pattern."""
         data = text.encode()
