@@ -102,10 +102,6 @@ def pct(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(col(numerator).cast("double") * 100.0, col(denominator).cast("double"))
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def median(c: ColumnOrName) -> Column:
     """Exact median with linear interpolation between the middle values.
 

@@ -187,24 +187,19 @@ def permuted_columns(df: DataFrame, id_col: str, features: Sequence[str], repeat
     """Stack (feature, repeat) variants of ``df`` in which that feature's column is
     permuted across rows.
 
-    Row i takes the value of the row whose position in a second seeded order
-    equals i's position in the first; positions come from the distributed
-    dense numbering over (feature, repeat, hash), so no group is ranked in one task.
+    In each repeat, row i takes the values of the row whose position in a second
+    seeded order equals i's position in the first, so one permutation serves all
+    features.  Positions come from the distributed dense numbering, so no repeat
+    is ranked in one task.
     """
-    base = df.select(id_col, *features)
-    parts = []
-    for f in features:
-        for r in range(repeats):
-            parts.append(base.select(id_col, F.lit(f).alias("feature"), F.lit(r).alias("rep"), F.col(f).cast("string").alias("v")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    order_a = seeded_hash([F.col(id_col), F.col("feature"), F.col("rep")], seed)
-    order_b = seeded_hash([F.col(id_col), F.col("feature"), F.col("rep")], seed + 7919)
-    a = dense_key(stacked.withColumn("_o", order_a), ["feature", "rep", "_o", id_col], "_pos")
-    b = dense_key(stacked.withColumn("_o", order_b), ["feature", "rep", "_o", id_col], "_pos")
-    donors = b.select("feature", "rep", "_pos", F.col("v").alias("_new"))
-    return a.join(donors, ["feature", "rep", "_pos"]).select(id_col, "feature", "rep", "_new")
+    base = df.select(id_col, *features, F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep"))
+
+    def placed(salt: int) -> DataFrame:
+        return dense_key(base, ["rep", seeded_hash([id_col, "rep"], seed + salt), id_col], "_pos")
+
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("_new")) for f in features])
+    donors = placed(7919).select("_pos", F.inline(values))
+    return placed(0).select(id_col, "rep", "_pos").join(donors, "_pos").select(id_col, "feature", "rep", "_new")
 
 
 def silhouette_batches(sample_x: np.ndarray, sample_c: np.ndarray, k: int):

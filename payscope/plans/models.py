@@ -373,6 +373,9 @@ def compare_models_by_cv(spark: SparkSession, data_dir: str, folds: int = 5) ->
 
 # ---------------------------------------------------------------- clusters
 
+#: Numbers of clusters that are tried.
+KS = range(3, 9)
+
 
 def _cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid respondents with standardised ln(1 + pay) and years of coding, plus
@@ -407,27 +410,28 @@ def _silhouette(spark: SparkSession, assigned: DataFrame, k: int, size: int = 50
     return float(scored.agg(F.avg("s")).first()[0])
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str, ks: range = range(3, 9)) -> DataFrame:
-    """K-means for k = 3..8: inertia, Euclidean silhouette on a 5000-row sample, best by silhouette."""
-    feats = _cluster_features(spark, data_dir)
+def _sweep(spark: SparkSession, feats: DataFrame, ks: range) -> tuple[list, int]:
+    """(k, model, inertia, silhouette) for each k, and the position of the best silhouette."""
 
-    def fit(k: int) -> tuple[int, float, float]:
+    def fit(k: int) -> tuple:
         model = KMeans(k=k, seed=SEED, maxIter=50, featuresCol="features").fit(feats)
-        return k, float(model.summary.trainingCost), _silhouette(spark, model.transform(feats), k)
+        return k, model, float(model.summary.trainingCost), _silhouette(spark, model.transform(feats), k)
 
-    rows = side_by_side(fit, ks)
-    scores = [r[2] if not math.isnan(r[2]) else -math.inf for r in rows]
-    best = int(np.argmax(scores))
-    out = [(k, inertia, sil, i == best) for i, (k, inertia, sil) in enumerate(rows)]
+    fits = side_by_side(fit, ks)
+    return fits, int(np.argmax([-math.inf if math.isnan(silhouette) else silhouette for *_, silhouette in fits]))
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str, ks: range = KS) -> DataFrame:
+    """K-means for k = 3..8: inertia, Euclidean silhouette on a 5000-row sample, best by silhouette."""
+    fits, best = _sweep(spark, _cluster_features(spark, data_dir), ks)
+    out = [(k, inertia, silhouette, i == best) for i, (k, _, inertia, silhouette) in enumerate(fits)]
     return spark.createDataFrame(out, "k int, inertia double, silhouette double, best boolean")
 
 
 def _assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    sweep = kmeans_sweep(spark, data_dir)
-    k = sweep.filter(F.col("best")).first()["k"]
     feats = _cluster_features(spark, data_dir)
-    model = KMeans(k=k, seed=SEED, maxIter=50, featuresCol="features").fit(feats)
-    return model.transform(feats).select("response_id", F.col("prediction").cast("int").alias("cluster"))
+    fits, best = _sweep(spark, feats, KS)
+    return fits[best][1].transform(feats).select("response_id", F.col("prediction").cast("int").alias("cluster"))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
