@@ -9,7 +9,9 @@ on the same inputs gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -504,22 +506,28 @@ DIMENSION_KEYS = {
 }
 
 
+def _key_violations(fact: DataFrame, name: str, keys: Sequence[tuple[str, str, str, bool]], tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of a fact whose dimension key is unknown, or null though required.
+
+    One scan counts the rows of each (column, key); only these counts meet the dimensions.
+    """
+    values = F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).cast("bigint").alias("key")) for column, *_ in keys])
+    counts = fact.select(F.inline(values)).groupBy("column_name", "key").agg(F.count("*").alias("n"))
+    known = reduce(DataFrame.unionByName, [tables[dim].select(F.lit(column).alias("column_name"), F.col(key).cast("bigint").alias("key")) for column, dim, key, _ in keys])
+    checked = counts.join(known.distinct().withColumn("known", F.lit(True)), ["column_name", "key"], "left")
+    check = F.when(F.col("key").isNull(), "null").when(F.col("known").isNull(), "orphan")
+    found = checked.groupBy("column_name", check.alias("check")).agg(F.sum("n").alias("violations"))
+    checks = [(name, column, kind) for column, _, _, required in keys for kind in (("orphan", "null") if required else ("orphan",))]
+    asked = fact.sparkSession.createDataFrame(checks, "table_name string, column_name string, check string")
+    return asked.join(found, ["column_name", "check"], "left").select("table_name", "column_name", "check", F.coalesce("violations", F.lit(0)).alias("violations"))
+
+
 def integrity_checks(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Orphan foreign keys, null required keys and duplicate unique keys of stored tables."""
     read = {name: spark.read.parquet(path) for name, path in tables.items()}
     parts = []
     for fact, keys in FACT_KEYS.items():
-        f = read[fact]
-        for col_name, dim, dim_key, required in keys:
-            keys_df = read[dim].select(F.col(dim_key).alias(col_name))
-            orphans = f.filter(F.col(col_name).isNotNull()).join(keys_df, col_name, "left_anti")
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(fact).alias("table_name"), F.lit(col_name).alias("column_name"), F.lit("orphan").alias("check"), "violations"
-            ))
-            if required:
-                parts.append(f.agg(F.count_if(F.col(col_name).isNull()).alias("violations")).select(
-                    F.lit(fact).alias("table_name"), F.lit(col_name).alias("column_name"), F.lit("null").alias("check"), "violations"
-                ))
+        parts.append(_key_violations(read[fact], fact, keys, read))
     for dim, key in DIMENSION_KEYS.items():
         dup = read[dim].groupBy(key).agg(F.count(F.lit(1)).alias("c")).agg(
             F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).alias("violations")

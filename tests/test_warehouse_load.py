@@ -34,6 +34,30 @@ def test_second_load_takes_new_years(spark, sf0001, monkeypatch):
     assert not [r for r in checks if r.violations]
 
 
+def test_unknown_and_missing_keys_are_counted(spark, tmp_path):
+    """A small made-up warehouse in which every dimension has the keys 1 and 2."""
+    tables = {}
+    for dim, key in warehouse.DIMENSION_KEYS.items():
+        tables[dim] = spark.createDataFrame([(1,), (2,), (2,)] if dim == "dim_company_size" else [(1,), (2,)], f"{key} long")
+    ids = {"fact_compensation": "record_id", "fact_respondents": "response_id"}
+    for fact, keys in warehouse.FACT_KEYS.items():
+        # The second and fourth row have an unknown first key, and the third has no key at all.
+        columns = [column for column, *_ in keys] + [ids.get(fact)] * (fact in ids)
+        rows = [[1] * len(keys), [9] + [2] * (len(keys) - 1), [None] * len(keys), [9] + [1] * (len(keys) - 1)]
+        rows = [row + [i] * (fact in ids) for i, row in enumerate(rows, 1)]
+        tables[fact] = spark.createDataFrame(rows, ", ".join(f"{column} long" for column in columns))
+    paths = {}
+    for name, table in tables.items():
+        paths[name] = str(tmp_path / name)
+        table.write.parquet(paths[name])
+    found = {tuple(r)[:3]: r.violations for r in warehouse.integrity_checks(spark, paths).collect()}
+    for fact, keys in warehouse.FACT_KEYS.items():
+        for i, (column, dim, _, required) in enumerate(keys):
+            assert found[fact, column, "orphan"] == (0 if i else 2)
+            assert found.get((fact, column, "null")) == (1 if required else None)
+    assert found["dim_company_size", "company_size_key", "duplicate"] == 1
+
+
 @pytest.mark.parametrize("value", ["unseen", None])
 def test_unseen_and_null_values_encode_as_zeros(spark, value):
     train = spark.createDataFrame([("a",), ("b",), ("b",)], "c string")
