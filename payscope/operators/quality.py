@@ -45,11 +45,15 @@ def null_report(df: DataFrame) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """One row: rows and rows beyond the first of each identical group (nulls equal)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return groups.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
+    """One row: rows and rows beyond the first of each identical group (nulls equal).
+
+    Only a hash of each row is shuffled; whole rows are compared where it repeats.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicates")).select(
+        df.select(F.count(F.lit(1))).scalar().alias("total"), "duplicates"
     )
 
 
