@@ -211,6 +211,13 @@ def test_matrix_cells_count_share_and_median(spark):
     assert aggregates.matrix_cells(many, "year", "id").count() == 3000
 
 
+def test_recommendation_candidates_stay_in_their_task(spark, capsys):
+    bridge = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3)], "response_id long, skill_key long")
+    skills.recommend_skills(bridge, skills.association_rules(bridge, 1), 5, 1).explain()
+    # Only the rows of the bridge are moved.
+    assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
 def test_many_skill_rules_and_recommendations(spark):
     # 30 made-up people know three skills each of 60; everyone shares the first two.
     pairs = [(person, skill) for person in range(30) for skill in (0, 1, 2 + person, 2 + (person + 1) % 30)]
