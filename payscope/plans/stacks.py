@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +19,78 @@ from payscope.plans.inputs import survey_pay_subset
 from payscope.plans.skills import SKILL_DIMENSION_CTE, skill_tables
 
 
+def _bit_columns(known: list):
+    """A step from baskets to blocks of them, each with one bit per basket for each ``known`` item."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            baskets = rows.column(0)
+            items = pc.index_in(baskets.flatten(), value_set=pa.array(known, baskets.type.value_type))
+            held = np.zeros((len(known), -(-len(baskets) // 64) * 64), dtype=bool)
+            held[items.drop_null().to_numpy(), pc.list_parent_indices(baskets).filter(items.is_valid()).to_numpy()] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())], ["held"])
+
+    return pack
+
+
+def _count_sets(sets: np.ndarray, known: int):
+    """A step from blocks of baskets to how many of them hold each of ``sets``, rows of equally many item numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(sets), dtype=np.int64)
+        for rows in batches:
+            for block in rows.column(0):
+                held = np.frombuffer(block.as_buffer(), dtype=np.uint64).reshape(known, -1)
+                for start in range(0, len(sets), 1024):
+                    first, *others = sets[start : start + 1024].T
+                    all_held = held[first]
+                    for item in others:
+                        all_held &= held[item]
+                    total[start : start + 1024] += np.bitwise_count(all_held).sum(axis=1, dtype=np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sets))), pa.array(total)], ["at", "n"])
+
+    return count
+
+
+def _one_larger(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets with one item more than ``sets`` (sorted) whose every part of that size is among these."""
+    known = set(sets)
+    out = []
+    for start, group in groupby(sets, key=lambda s: s[:-1]):
+        for pair in combinations([s[-1] for s in group], 2):
+            larger = (*start, *pair)
+            if all(larger[:i] + larger[i + 1 :] in known for i in range(len(start))):
+                out.append(larger)
+    return out
+
+
 def frequent_sets(baskets: DataFrame, percent: int, smallest: int) -> DataFrame:
     """Sets of at least ``smallest`` items that ``percent`` of all ``baskets`` (``items``) hold: ``items`` sorted, ``n``, ``support``, ``lift``, ``maximal``.
 
     ``lift`` compares a set's share of baskets with the product of its items'
     own; ``maximal`` marks sets that no larger one in the result contains.
+
+    Sets are counted size by size, each only if all its parts are frequent.
+    Baskets are kept as one bit for each frequent item, so counting a set takes
+    one pass over a few bits per basket.  How many sets there are depends on the
+    share asked for, not on the number of baskets.
     """
+    spark = baskets.sparkSession
     baskets = materialize(baskets.select("items"), "baskets")
     total = baskets.count()
-    # Slightly less than asked, so that rounding loses no set at exactly that share.
-    found = FPGrowth(itemsCol="items", minSupport=percent / 100 - 1e-9).fit(baskets).freqItemsets
-    found = found.filter(F.col("freq") * 100 >= F.lit(percent) * F.lit(total))
-    found = materialize(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("n")), "frequent_sets")
+    counts = baskets.select(F.explode(F.array_distinct("items")).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.filter(F.col("n") * 100 >= F.lit(percent) * F.lit(total)).orderBy("item").collect()
+    known = [row["item"] for row in common]
+    held = materialize(baskets.mapInArrow(_bit_columns(known), "held binary"), "basket_bits")
+    frequent = [([row["item"]], row["n"]) for row in common]
+    sets = _one_larger([(i,) for i in range(len(known))])
+    while sets:
+        partial = held.mapInArrow(_count_sets(np.array(sets), len(known)), "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
+        enough = partial.filter(F.col("n") * 100 >= F.lit(percent) * F.lit(total)).orderBy("at").collect()
+        frequent += [([known[i] for i in sets[row["at"]]], row["n"]) for row in enough]
+        sets = _one_larger([sets[row["at"]] for row in enough])
+    item = baskets.schema["items"].dataType.simpleString()
+    found = materialize(spark.createDataFrame(frequent, f"items {item}, n long"), "frequent_sets")
     shares = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), (F.col("n") / total).alias("share"))
     sets = found.filter(F.size("items") >= smallest)
     expected = sets.select("items", F.explode("items").alias("item")).join(shares, "item").groupBy("items").agg(F.product("share").alias("_expected"))

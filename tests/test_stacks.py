@@ -27,6 +27,17 @@ def test_frequent_sets_equal_counting_all(spark):
         assert x.maximal == (not any(set(s) < set(t) for t in expected))
 
 
+def test_sets_are_counted_over_blocks_of_bits(spark):
+    r = np.random.default_rng(2)
+    held = r.random((3000, 70)) < 0.5
+    rows = spark.createDataFrame([(np.flatnonzero(x).tolist(),) for x in held], "items array<long>").repartition(7)
+    blocks = rows.mapInArrow(stacks._bit_columns(list(range(60))), "held binary")
+    assert blocks.count() == 7
+    sets = np.array(list(combinations(range(60), 2)))
+    found = blocks.mapInArrow(stacks._count_sets(sets, 60), "at long, n long").groupBy("at").agg(F.sum("n")).collect()
+    assert dict(found) == {i: int((held[:, a] & held[:, b]).sum()) for i, (a, b) in enumerate(sets)}
+
+
 def test_triples_equal_sql(spark, sf0001):
     out = stacks.skill_bundles(spark, sf0001).toPandas()
     expected = run_sql(sf0001, stacks.TRIPLES_SQL).set_index("skill_keys")
