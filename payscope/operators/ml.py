@@ -231,6 +231,26 @@ def fit_pipeline(stages, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=list(stages)).fit(train)
 
 
+#: Rows that one task learns from; encoded as features, a posting takes about a kilobyte of memory.
+_LEARNT_PER_TASK = 50_000
+
+
+def dealt_evenly(rows: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` over as many tasks as their number asks for, the same ones in each task on every run."""
+    return rows.repartition(rows.count() // _LEARNT_PER_TASK + 1, id_col).sortWithinPartitions(id_col)
+
+
+def fit_model(encoders, estimator, train: DataFrame, id_col: str) -> PipelineModel:
+    """``encoders`` and then ``estimator`` fitted on ``train``.
+
+    An estimator goes over its rows again and again and keeps them in memory, so
+    they are dealt evenly first, however few files they were read from.
+    """
+    encoding = fit_pipeline(encoders, train)
+    learnt = estimator.fit(encoding.transform(dealt_evenly(train, id_col)))
+    return PipelineModel([*encoding.stages, learnt])
+
+
 def probabilities(scored: DataFrame, labels: Sequence[str], prob_col: str = "probability") -> DataFrame:
     """Probability columns ``p_0..`` from an MLlib probability vector."""
     arr = vector_to_array(F.col(prob_col))

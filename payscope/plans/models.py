@@ -69,8 +69,7 @@ def _regressor(kind: str):
 
 
 def fit_regressor(train: DataFrame, kind: str):
-    stages = ml.one_hot_stages(POSTING_FEATURES, []) + [_regressor(kind)]
-    return ml.fit_pipeline(stages, train)
+    return ml.fit_model(ml.one_hot_stages(POSTING_FEATURES, []), _regressor(kind), train, "job_id")
 
 
 def _dollars(scored: DataFrame) -> DataFrame:
@@ -229,8 +228,7 @@ def _classifier(kind: str):
 
 def fit_classifier(train: DataFrame, features: list[str], kind: str, with_pay: bool = True):
     numeric = ["salary_in_usd"] if with_pay else []
-    stages = ml.one_hot_stages(features, numeric) + [_classifier(kind)]
-    return ml.fit_pipeline(stages, train)
+    return ml.fit_model(ml.one_hot_stages(features, numeric), _classifier(kind), train, "job_id")
 
 
 def _predicted_level(scored: DataFrame) -> DataFrame:
