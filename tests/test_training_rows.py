@@ -21,6 +21,7 @@ class Estimator:
     "job",
     [
         models.salary_regressors,
+        models.permutation_importance,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
