@@ -22,6 +22,7 @@ class Estimator:
     [
         models.salary_regressors,
         models.permutation_importance,
+        models.predict_with_range,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
