@@ -23,6 +23,7 @@ class Estimator:
         models.salary_regressors,
         models.permutation_importance,
         models.predict_with_range,
+        models.regression_metrics,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
