@@ -24,6 +24,7 @@ class Estimator:
         models.permutation_importance,
         models.predict_with_range,
         models.regression_metrics,
+        models.what_if,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
