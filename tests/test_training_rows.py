@@ -25,6 +25,7 @@ class Estimator:
         models.predict_with_range,
         models.regression_metrics,
         models.what_if,
+        models.cross_validate,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
