@@ -26,6 +26,7 @@ class Estimator:
         models.regression_metrics,
         models.what_if,
         models.cross_validate,
+        models.confusion_matrix,
     ],
 )
 def test_training_rows_are_dealt_evenly(spark, sf0001, monkeypatch, job):
