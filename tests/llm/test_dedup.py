@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -86,6 +87,27 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_a_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    r = random.Random(3)
+    word = lambda: "".join(r.choices("abcdefgh", k=9))
+    base = [word() for _ in range(300)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 121):  # every other one differs too much from the rest to be linked, though not by much
+        edited = set(range(10, 300, 45 if i % 2 else 22))
+        texts[i] = " ".join(word() if k in edited else x for k, x in enumerate(base))
+    compared, confirmed = [], near_dedup._confirmed
+
+    def counted(pairs, full_texts):
+        compared.append(pairs.count())
+        return confirmed(pairs, full_texts)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {x["id"]: (x["size"], x.component) for x in near_dedup.near_duplicates(rows).collect()}
+    assert found == brute.near_components(texts) and len({c for _, c in found.values()}) == 61
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {0}
