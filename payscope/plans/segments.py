@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,27 @@ from payscope.sources.storage import store
 ATTRIBUTES = ["job_category", "experience_level", "work_setting", "company_size"]
 SIZES = range(3, 9)
 STARTS = 10
+#: Centres are sought on cells of pay: at most this part of a standard deviation wide, and within one percentile.
+CELL = 0.05
+
+
+def pay_cells(points: DataFrame) -> DataFrame:
+    """One point for all ``points`` with equal attributes and nearly equal ``pay``: their number and mean pay.
+
+    The number of cells follows from the attributes and the spread of pay, not
+    from the number of points.  Percentiles keep cells narrow where a few
+    extreme values make up most of the deviation.
+    """
+    percentile = QuantileDiscretizer(numBuckets=100, inputCol="pay", outputCol="percentile", handleInvalid="keep").fit(points)
+    cells = percentile.transform(points).groupBy(*ATTRIBUTES, "percentile", F.floor(F.col("pay") / CELL).alias("cell"))
+    return cells.agg(F.count(F.lit(1)).cast("double").alias("weight"), F.avg("pay").alias("pay"))
+
+
+def inertia(assigned: DataFrame) -> float:
+    """Sum of squared distances of weighted points to the mean of their cluster."""
+    summary = Summarizer.metrics("mean", "normL2").summary(F.col("features"), F.col("weight"))
+    clusters = assigned.groupBy("prediction").agg(F.sum("weight").alias("n"), summary.alias("s")).collect()  # one row per cluster
+    return float(sum((r.s.normL2.toArray() ** 2).sum() - r.n * (r.s.mean.toArray() ** 2).sum() for r in clusters))
 
 
 def segment_profile(segmented: DataFrame) -> DataFrame:
@@ -34,23 +57,26 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
 def segment_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting with its segment; the number of segments, 3 to 8, is the one with the best mean silhouette.
 
-    Postings with equal features are clustered as one point of their joint
-    weight.  Each number of segments is tried from ten starts, of which the
-    tightest counts.  Three tables are stored, and replaced on each run:
+    Each number of segments is tried from ten starts, of which the tightest
+    counts.  These runs look for centres on :func:`pay_cells`; every posting then
+    goes to the centre nearest to its own pay and attributes, and the scores are
+    those of all postings.  Three tables are stored, and replaced on each run:
     ``segment_scores`` (inertia and silhouette per number), ``segment_postings``
     (posting ids with their cluster) and ``segment_profile``.
     """
     postings = materialize(clean_postings(spark, data_dir, with_id=True).select("job_id", *ATTRIBUTES, "salary_in_usd"), "segment_input")
     pay = F.col("salary_in_usd").cast("double")
     mean, deviation = postings.agg(F.avg(pay), F.stddev_pop(pay)).first()
-    points = postings.groupBy(*ATTRIBUTES, "salary_in_usd").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    points = points.withColumn("pay", (pay - F.lit(mean)) / F.lit(deviation or 1.0))
-    points = ml.fit_pipeline(ml.one_hot_stages(ATTRIBUTES, ["pay"]), points).transform(points)
-    points = materialize(points.select(*ATTRIBUTES, "salary_in_usd", "weight", "features"), "segment_points")
+    scaled = postings.withColumn("pay", (pay - F.lit(mean)) / F.lit(deviation or 1.0))
+    cells = materialize(pay_cells(scaled), "segment_cells")
+    encoding = ml.fit_pipeline(ml.one_hot_stages(ATTRIBUTES, ["pay"]), cells)
+    cells = materialize(encoding.transform(cells).select("weight", "features"), "segment_cells")
+    points = scaled.groupBy(*ATTRIBUTES, "pay").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    points = materialize(encoding.transform(points).select("weight", "features"), "segment_points")
 
     def fit(job: tuple[int, int]):
         k, start = job
-        return KMeans(k=k, seed=start, maxIter=50, weightCol="weight").fit(points)
+        return KMeans(k=k, seed=start, maxIter=50, weightCol="weight").fit(cells)
 
     # The fits don't depend on each other, so their small Spark jobs run side by side.
     jobs = [(k, start) for k in SIZES for start in range(STARTS)]
@@ -60,16 +86,18 @@ def segment_postings(spark: SparkSession, data_dir: str) -> DataFrame:
             tightest[k] = model
     # Over squared distances, the mean silhouette of all rows follows from sums per cluster.
     evaluator = ClusteringEvaluator(weightCol="weight")
-    silhouettes = dict(zip(SIZES, side_by_side(lambda k: evaluator.evaluate(tightest[k].transform(points)), SIZES)))
-    best = max(SIZES, key=lambda k: silhouettes[k])
-    scores = [(k, tightest[k].summary.trainingCost, silhouettes[k], k == best) for k in SIZES]
+
+    def score(k: int) -> tuple[float, float]:
+        assigned = tightest[k].transform(points)
+        return inertia(assigned), evaluator.evaluate(assigned)
+
+    found = dict(zip(SIZES, side_by_side(score, SIZES)))
+    best = max(SIZES, key=lambda k: found[k][1])
+    scores = [(k, *found[k], k == best) for k in SIZES]
     store(spark.createDataFrame(scores, "k int, inertia double, silhouette double, best boolean"), "segment_scores")
 
-    labelled = tightest[best].transform(points).select(*ATTRIBUTES, "salary_in_usd", F.col("prediction").alias("cluster"))
-    same = F.lit(True)
-    for c in (*ATTRIBUTES, "salary_in_usd"):
-        same = same & postings[c].eqNullSafe(labelled[c])
-    segmented = materialize(postings.join(labelled, same).select(*[postings[c] for c in postings.columns], "cluster"), "segmented")
+    labelled = tightest[best].transform(encoding.transform(scaled))
+    segmented = materialize(labelled.select(*postings.columns, F.col("prediction").alias("cluster")), "segmented")
     store(segmented.select("job_id", "cluster"), "segment_postings")
     store(segment_profile(segmented), "segment_profile")
     return segmented

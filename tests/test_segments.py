@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from payscope.plans import segments
 from payscope.sources.storage import stored_path
@@ -27,3 +29,13 @@ def test_segments_are_tight_and_stored(spark, sf0001):
     profile = spark.read.parquet(stored_path(spark, "segment_profile")).toPandas().set_index("cluster")
     assert profile.postings.to_dict() == out.groupby("cluster").size().to_dict()
     assert np.allclose(profile.median_pay.sort_index(), out.groupby("cluster").salary_in_usd.median())
+
+
+def test_centres_are_sought_on_few_cells(spark):
+    value = F.concat(F.lit("v"), (F.col("id") % 4).cast("string"))
+    pay = F.pmod(F.xxhash64("id"), F.lit(100_000)).cast("double")
+    points = spark.range(20_000).withColumn("pay", pay).withColumns(dict.fromkeys(segments.ATTRIBUTES, value))
+    mean, deviation = points.agg(F.avg("pay"), F.stddev_pop("pay")).first()
+    cells = segments.pay_cells(points.withColumn("pay", (F.col("pay") - mean) / deviation)).collect()
+    assert len(cells) < 4 * 200 and sum(r.weight for r in cells) == 20_000
+    assert sum(r.weight * r.pay for r in cells) == pytest.approx(0, abs=1e-6)
