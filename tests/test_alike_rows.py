@@ -67,14 +67,26 @@ def test_r2_of_means_is_that_of_all_rows(postings):
     "job",
     [
         models.compare_models_by_cv,
+        models.feature_ablation,
     ],
 )
 def test_jobs_learn_from_weighted_rows(spark, sf0001, monkeypatch, job):
-    monkeypatch.setattr(models, "_regressor", lambda kind: Estimator())
-    monkeypatch.setattr(models, "_classifier", lambda kind: Estimator())
+    seen = []
+
+    class Recorder(Estimator):
+        def __init__(self, kind):
+            self.kind = kind
+
+        def fit(self, rows):
+            seen.append((self.kind, rows.count(), rows.agg(F.sum("weight")).first()[0]))
+            raise Fitted
+
+    monkeypatch.setattr(models, "_regressor", Recorder)
+    monkeypatch.setattr(models, "_classifier", Recorder)
     monkeypatch.setattr(ml, "_DRAWN_FROM", 1)
     postings = spark.read.parquet(f"{sf0001}/job_postings.parquet").count()
-    with pytest.raises(Fitted) as fitted:
+    with pytest.raises(Fitted):
         job(spark, sf0001)
-    rows, weight, _ = fitted.value.args
-    assert rows < weight < postings
+    # Hardly any pay repeats in a small table, and a logistic model sees it as it is.
+    assert all(rows < weight < postings for kind, rows, weight in seen if kind != "logistic")
+    assert {kind for kind, *_ in seen} - {"logistic"}
