@@ -72,6 +72,7 @@ def test_r2_of_means_is_that_of_all_rows(postings):
         models.predict_with_range,
         models.regression_metrics,
         models.what_if,
+        models.level_classifier,
     ],
 )
 def test_jobs_learn_from_weighted_rows(spark, sf0001, monkeypatch, job):
