@@ -74,6 +74,7 @@ def test_r2_of_means_is_that_of_all_rows(postings):
         models.what_if,
         models.level_classifier,
         models.cross_validate,
+        models.work_setting_classifier,
     ],
 )
 def test_jobs_learn_from_weighted_rows(spark, sf0001, monkeypatch, job):
