@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from payscope.functions.columns import median, round_half_up
+from payscope.sources.storage import materialize
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -48,9 +49,11 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: rows and rows beyond the first of each identical group (nulls equal).
 
     Only a hash of each row is shuffled; whole rows are compared where it repeats.
+    The repeated hashes are written first: when they are known to be few, the
+    rows that have them are found without moving the others.
     """
     hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1")
+    repeated = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_c")).filter("_c > 1").select("_hash"), "repeated_hashes")
     groups = hashed.join(repeated, "_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicates")).select(
         df.select(F.count(F.lit(1))).scalar().alias("total"), "duplicates"
